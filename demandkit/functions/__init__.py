@@ -18,6 +18,12 @@ from demandkit.functions.dates import (
     quarter_one_hot,
     weekday_monday0,
     weekend_flag,
+    utc_day,
+    utc_day_start_micros,
+    utc_hour_start_micros,
+    utc_month,
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
 )
 
 __all__ = [
@@ -36,4 +42,10 @@ __all__ = [
     "threshold_flag",
     "weekday_monday0",
     "weekend_flag",
+    "utc_day",
+    "utc_day_start_micros",
+    "utc_hour_start_micros",
+    "utc_month",
+    "MICROS_PER_DAY",
+    "MICROS_PER_HOUR",
 ]

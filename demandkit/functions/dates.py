@@ -75,3 +75,27 @@ def calendar_parts(df: DataFrame, date: str = "date") -> DataFrame:
     }
     cols.update(quarter_one_hot(d))
     return df.withColumns(cols)
+
+
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_start_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of the timestamp's day."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
+
+
+def utc_hour_start_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch at the start of the timestamp's UTC hour."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(ts), "month")

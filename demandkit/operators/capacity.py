@@ -111,25 +111,33 @@ def gap_runs(current: DataFrame) -> DataFrame:
     )
 
 
-def daily_grid(current: DataFrame) -> DataFrame:
-    """Every calendar day from each series' first to its last date (one row per series-day)."""
-    return series_bounds(current).select(
-        *SERIES, F.explode(F.sequence("first_date", "last_date")).alias("date")
-    )
+
+
+def _series_window(order: str = "date") -> Window:
+    return Window.partitionBy(*SERIES).orderBy(order)
 
 
 def calendar_fill(current: DataFrame) -> DataFrame:
     """The current table on a daily grid; inserted days have null measures and ``is_imputed`` 1.
 
-    The grid is generated per series from its bounds and joined back on the
-    series-day key (both sides hash-partitioned on the same columns).
+    Each current row emits itself and the missing days up to the next current
+    row of its series (``lead`` in one sorted pass), so the grid is never
+    generated apart and joined back: the fill costs one shuffle on the series
+    key, whatever the number of gaps.
     """
-    observed = current.select(*DAY_KEY, *MEASURES).withColumn("is_imputed", F.lit(0))
-    filled = daily_grid(current).join(observed, DAY_KEY, "left")
-    return filled.select(
+    nxt = F.lead("date", 1).over(_series_window())
+    with_next = current.select(*DAY_KEY, *MEASURES, nxt.alias("next_date"))
+    inserted = F.when(
+        F.datediff("next_date", "date") > 1,
+        F.sequence(F.date_add("date", 1), F.date_sub("next_date", 1)),
+    )
+    days = F.concat(F.array(F.col("date")), F.coalesce(inserted, F.array().cast("array<date>")))
+    exploded = with_next.select(*SERIES, *MEASURES, F.col("date").alias("observed"), F.explode(days).alias("date"))
+    own = F.col("date") == F.col("observed")
+    return exploded.select(
         *DAY_KEY,
-        *MEASURES,
-        F.coalesce(F.col("is_imputed"), F.lit(1)).cast("int").alias("is_imputed"),
+        *[F.when(own, F.col(c)).alias(c) for c in MEASURES],
+        F.when(own, 0).otherwise(1).cast("int").alias("is_imputed"),
     )
 
 
@@ -143,32 +151,25 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str] =
     """
     asc = Window.partitionBy(*keys).orderBy(F.col(date).asc()).rowsBetween(Window.unboundedPreceding, 0)
     desc = Window.partitionBy(*keys).orderBy(F.col(date).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    day = F.datediff(F.col(date), F.lit("1970-01-01").cast("date"))
-    out = df
+    day = F.unix_date(F.col(date))
+    known: dict[str, Column] = {}
     for c in cols:
         v = F.col(c).cast("double")
-        known_day = F.when(v.isNotNull(), day)
-        out = out.withColumns(
-            {
-                f"__p_{c}": F.last(F.struct(known_day.alias("d"), v.alias("v")), ignorenulls=False).over(asc)
-                if False
-                else F.last(F.when(v.isNotNull(), F.struct(day.alias("d"), v.alias("v"))), ignorenulls=True).over(asc),
-                f"__n_{c}": F.last(F.when(v.isNotNull(), F.struct(day.alias("d"), v.alias("v"))), ignorenulls=True).over(desc),
-            }
-        )
+        point = F.when(v.isNotNull(), F.struct(day.alias("d"), v.alias("v")))
+        known[f"__p_{c}"] = F.last(point, ignorenulls=True).over(asc)
+        known[f"__n_{c}"] = F.last(point, ignorenulls=True).over(desc)
+    out = df.withColumns(known)
     fills: dict[str, Column] = {}
     for c in cols:
         p, n = F.col(f"__p_{c}"), F.col(f"__n_{c}")
-        v = F.col(c).cast("double")
         frac = (day - p["d"]).cast("double") / (n["d"] - p["d"]).cast("double")
         fills[c] = (
-            F.when(v.isNotNull(), v)
+            F.when(F.col(c).isNotNull(), F.col(c).cast("double"))
             .when(p.isNull(), F.lit(None).cast("double"))
-            .when(n.isNull(), p["v"])
+            .when(n.isNull() | (n["d"] == p["d"]), p["v"])
             .otherwise(p["v"] + (n["v"] - p["v"]) * frac)
         )
-    out = out.withColumns(fills)
-    return out.drop(*[f"__p_{c}" for c in cols], *[f"__n_{c}" for c in cols])
+    return out.withColumns(fills).drop(*known)
 
 
 def interpolate_gaps(filled: DataFrame) -> DataFrame:
@@ -183,22 +184,23 @@ def lag_matrix(interp: DataFrame, depth: int = LAG_DEPTH, target: str = "request
     The input has one row per consecutive day, so a lag of ``k`` rows is a lag
     of ``k`` days. All lags share one window, so each series is sorted once.
     """
-    w = Window.partitionBy(*SERIES).orderBy("date")
-    lags = {f"{target}_lag_{k}": F.lag(target, k).over(w) for k in range(1, depth + 1)}
-    cal = {"dow": F.weekday("date"), "month": F.month("date"), "day": F.dayofmonth("date")}
-    return interp.select(
-        *DAY_KEY, "is_imputed", *MEASURES, *[e.alias(n) for n, e in cal.items()], *[e.alias(n) for n, e in lags.items()]
-    )
+    w = _series_window()
+    lags = [F.lag(target, k).over(w).alias(f"{target}_lag_{k}") for k in range(1, depth + 1)]
+    cal = [
+        F.weekday("date").cast("int").alias("dow"),
+        F.month("date").cast("int").alias("month"),
+        F.dayofmonth("date").cast("int").alias("day"),
+    ]
+    return interp.select(*DAY_KEY, "is_imputed", *MEASURES, *cal, *lags)
 
 
 def design_matrix(lagged: DataFrame, features: Sequence[str] = FEATURES, label: str = "requests") -> DataFrame:
     """Complete rows as a feature array and a label, numbered per series in date order."""
     complete = lagged.na.drop("any", subset=[label, *features])
-    w = Window.partitionBy(*SERIES).orderBy("date")
     return complete.select(
         *DAY_KEY,
         "is_imputed",
-        (F.row_number().over(w) - 1).cast("int").alias("row_index"),
+        (F.row_number().over(_series_window()) - 1).cast("int").alias("row_index"),
         F.array(*[F.col(f).cast("double") for f in features]).alias("features"),
         F.col(label).cast("double").alias("label"),
     )
@@ -206,92 +208,118 @@ def design_matrix(lagged: DataFrame, features: Sequence[str] = FEATURES, label:
 
 def initial_train_split(design: DataFrame, train_ratio: float = 0.75) -> DataFrame:
     """Mark the first ``floor(ratio * n)`` design rows of each series as the initial training set."""
-    w = Window.partitionBy(*SERIES)
-    n = F.count(F.lit(1)).over(w)
-    train_size = F.floor(n * F.lit(float(train_ratio))).cast("int")
-    return design.select(
-        *DAY_KEY,
-        "row_index",
-        n.cast("int").alias("n"),
-        train_size.alias("train_size"),
-    ).withColumn("in_train", F.when(F.col("row_index") < F.col("train_size"), 1).otherwise(0))
+    n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
+    sized = design.select(*DAY_KEY, "row_index", n.cast("int").alias("n"))
+    sized = sized.withColumn("train_size", F.floor(F.col("n") * F.lit(float(train_ratio))).cast("int"))
+    return sized.withColumn("in_train", F.when(F.col("row_index") < F.col("train_size"), 1).otherwise(0))
 
 
-def rolling_origin_folds(
-    design: DataFrame, train_ratio: float = 0.75, horizon: int = 7, step: int = 1
-) -> DataFrame:
-    """One row per (series, origin, h): origins from ``floor(ratio n)`` to ``n - horizon``.
+def _origin_rows(design: DataFrame, train_ratio: float, horizon: int, step: int, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Design rows that are fold origins, each carrying the ``horizon`` rows it tests.
 
-    A fold trains on positions before the origin and tests on the next
-    ``horizon`` positions; partial folds are never made. Each design row joins
-    to the (at most ``horizon``) origins whose test window covers it, so the
-    table has exactly folds × horizon rows and never copies training rows.
+    ``test`` is an array of ``horizon`` structs (h, date, is_imputed, label,
+    features) read with ``lead`` in the same sorted pass that counts the
+    series, so folds need no self-join and no copy of training rows.
     """
-    w = Window.partitionBy(*SERIES)
-    n = F.count(F.lit(1)).over(w)
-    pos = design.select(*SERIES, "date", "row_index", n.alias("n"))
+    w = _series_window()
+    n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))
+    ahead = [
+        F.lead(F.struct(F.lit(h).alias("h"), "date", "is_imputed", "label", "features"), h - 1).over(w)
+        for h in range(1, horizon + 1)
+    ]
+    cols = {"n": n, "test": F.array(*ahead)}
+    cols.update(extra or {})
+    tagged = design.withColumns(cols)
     first = F.floor(F.col("n") * F.lit(float(train_ratio))).cast("int")
     last = F.col("n") - F.lit(horizon)
-    # Each row is the h-th test day of origin s = row_index - h + 1 for h = 1..horizon.
-    per_h = pos.select(
+    s = F.col("row_index")
+    return tagged.where((s >= first) & (s <= last) & (((s - first) % F.lit(step)) == 0))
+
+
+def rolling_origin_folds(design: DataFrame, train_ratio: float = 0.75, horizon: int = 7, step: int = 1) -> DataFrame:
+    """One row per (series, origin, h): origins from ``floor(ratio n)`` to ``n - horizon``.
+
+    A fold trains on positions before the origin and tests on the next
+    ``horizon`` positions; partial folds are never made.
+    """
+    origins = _origin_rows(design, train_ratio, horizon, step)
+    return origins.select(
         *SERIES,
-        "date",
-        "row_index",
-        first.alias("first"),
-        last.alias("last"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
-    ).withColumn("s", F.col("row_index") - F.col("h") + 1)
-    valid = per_h.where(
-        (F.col("s") >= F.col("first"))
-        & (F.col("s") <= F.col("last"))
-        & (((F.col("s") - F.col("first")) % F.lit(step)) == 0)
-    )
-    origins = pos.select(*SERIES, F.col("row_index").alias("s"), F.col("date").alias("origin_date"))
-    return valid.join(origins, [*SERIES, "s"], "inner").select(
+        F.col("date").alias("origin_date"),
+        F.col("row_index").alias("train_rows"),
+        F.explode("test").alias("t"),
+    ).select(
         *SERIES,
         "origin_date",
-        F.col("h").cast("int").alias("h"),
-        "date",
-        F.col("s").cast("int").alias("train_rows"),
+        F.col("t.h").cast("int").alias("h"),
+        F.col("t.date").alias("date"),
+        F.col("train_rows").cast("int").alias("train_rows"),
     )
 
 
-def fold_origins(folds: DataFrame) -> DataFrame:
-    """One row per fold: the series, origin date and number of training rows."""
-    return folds.where(F.col("h") == 1).select(*SERIES, "origin_date", "train_rows")
-
-
-def fold_scaler_stats(design: DataFrame, folds: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
+def fold_scaler_stats(design: DataFrame, train_ratio: float = 0.75, horizon: int = 7, step: int = 1, n_features: int = len(FEATURES)) -> DataFrame:
     """Mean and population deviation of every feature over each fold's training rows.
 
     Training sets of successive origins are nested prefixes of a series, so
-    the statistics are running sums over the series in date order (one sorted
-    pass), read at position ``train_rows - 1``; no training row is copied per
-    fold.
+    the statistics are running aggregates over the series in date order (one
+    sorted pass), read on the row before each origin; no training row is
+    copied per fold.
     """
-    w = Window.partitionBy(*SERIES).orderBy("row_index").rowsBetween(Window.unboundedPreceding, 0)
-    exploded = design.select(
-        *SERIES, "row_index", F.posexplode("features").alias("fi", "x")
-    ).withColumn("feature_index", (F.col("fi") + 1).cast("int"))
-    wf = Window.partitionBy(*SERIES, "feature_index").orderBy("row_index").rowsBetween(Window.unboundedPreceding, 0)
-    running = exploded.select(
+    w = _series_window("row_index")
+    running = w.rowsBetween(Window.unboundedPreceding, -1)
+    x = [F.col("features")[i] for i in range(n_features)]
+    stats = F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("feature_index"),
+                F.avg(x[i]).over(running).alias("mean"),
+                F.stddev_pop(x[i]).over(running).alias("std"),
+            )
+            for i in range(n_features)
+        ]
+    )
+    origins = _origin_rows(design, train_ratio, horizon, step, {"stats": stats})
+    return origins.select(
         *SERIES,
-        "feature_index",
-        (F.col("row_index") + 1).alias("train_rows"),
-        F.count("x").over(wf).alias("cnt"),
-        F.sum("x").over(wf).alias("s1"),
-        F.sum(F.col("x") * F.col("x")).over(wf).alias("s2"),
+        F.col("date").alias("origin_date"),
+        F.col("row_index").alias("n_train"),
+        F.explode("stats").alias("s"),
+    ).select(
+        *SERIES,
+        "origin_date",
+        F.col("s.feature_index").cast("int").alias("feature_index"),
+        F.col("n_train").cast("int").alias("n_train"),
+        F.col("s.mean").alias("mean"),
+        F.col("s.std").alias("std"),
     )
-    del w
-    origins = fold_origins(folds)
-    joined = origins.join(running, [*SERIES, "train_rows"], "inner")
-    mean = F.col("s1") / F.col("cnt")
-    var = F.greatest(F.col("s2") / F.col("cnt") - mean * mean, F.lit(0.0))
-    return joined.select(
+
+
+def naive_backtest(design: DataFrame, train_ratio: float = 0.75, horizon: int = 7, step: int = 1) -> DataFrame:
+    """Last-value and same-weekday-last-week forecasts of every fold, scored on observed days.
+
+    ``last_value`` repeats the requests of the day before the origin (the
+    origin row's ``requests_lag_1``); ``seasonal_7`` predicts each test day by
+    its ``requests_lag_7``. Both are read from the interpolated series, so they
+    come straight from the design rows, in the same pass that builds the folds.
+    """
+    lag1 = FEATURES.index("requests_lag_1")
+    lag7 = FEATURES.index("requests_lag_7")
+    origins = _origin_rows(design, train_ratio, horizon, step, {"last_value": F.col("features")[lag1]})
+    rows = origins.select(
+        *SERIES, F.col("date").alias("origin_date"), "last_value", F.explode("test").alias("t")
+    )
+    preds = F.array(
+        F.struct(F.lit("last_value").alias("model"), F.col("last_value").alias("y_pred")),
+        F.struct(F.lit("seasonal_7").alias("model"), F.col("t.features")[lag7].alias("y_pred")),
+    )
+    scored = rows.where(F.col("t.is_imputed") == 0).select(
         *SERIES,
         "origin_date",
-        "feature_index",
-        F.col("train_rows").cast("int").alias("n_train"),
-        mean.alias("mean"),
-        F.sqrt(var).alias("std"),
+        F.col("t.h").cast("int").alias("h"),
+        F.col("t.date").alias("date"),
+        F.col("t.label").alias("y_true"),
+        F.explode(preds).alias("p"),
+    )
+    return scored.where(F.col("y_true").isNotNull() & F.col("p.y_pred").isNotNull()).select(
+        *SERIES, F.col("p.model").alias("model"), "origin_date", "h", "date", "y_true", F.col("p.y_pred").alias("y_pred")
     )

@@ -11,7 +11,6 @@ from demandkit.operators import features as FE
 from demandkit.operators import reports as R
 from demandkit.operators import stats as S
 from demandkit.operators.profile import table_profile as profile_table
-from demandkit.operators.wholetable import whole_table_features
 from demandkit.operators.windows import growth_rate, lag_column, lagged_mean, rolling_mean, rolling_std
 from demandkit.plans.common import clean, cleaned_usage, log, usage_raw, write_table
 from demandkit.session import job_dir
@@ -98,15 +97,7 @@ def usage_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = clean(spark, sf_dir).select(*C.USAGE_COLUMNS)
     path = f"{job_dir(spark, 'usage_csv_export')}/usage_clean_csv"
     csv_sink(df, path)
-    schema = SCHEMAS["usage_raw"]
-    schema = type(schema)([f if f.name != "date" else type(f)("date", F.to_date(F.lit("2000-01-01")).expr if False else _date_type(), True) for f in schema.fields])
-    return csv_scan(spark, path, schema)
-
-
-def _date_type():
-    from pyspark.sql.types import DateType
-
-    return DateType()
+    return csv_scan(spark, path, df.schema)
 
 
 def calendar_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -277,8 +268,3 @@ def metric_impact_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
 def marketing_roi_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spend, demand and mean marketing return per region and product category."""
     return R.roi_summary(clean(spark, sf_dir), ["region", "product_category"])
-
-
-def whole_table_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lag, rolling and growth features over the whole table in date order, across series."""
-    return whole_table_features(clean(spark, sf_dir))

@@ -1,0 +1,122 @@
+"""Gradient-boosted regression trees on binned features, for one small training set.
+
+Squared error, level-wise trees of fixed depth, L2 leaf regularisation
+``reg_lambda``, a minimum hessian per child, row sampling and column sampling
+per tree. Features are cut into at most ``max_bins`` quantile bins of the
+training rows, as histogram boosting does; a tree level is then one weighted
+``bincount`` over (node, feature, bin).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class BoostedTrees:
+    cuts: list[np.ndarray]
+    base: float
+    rate: float
+    features: list[np.ndarray] = field(default_factory=list)
+    thresholds: list[np.ndarray] = field(default_factory=list)
+    leaves: list[np.ndarray] = field(default_factory=list)
+
+    def bin(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.searchsorted(c, x[:, j], side="left") for j, c in enumerate(self.cuts)]).astype(np.int32)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        xb = self.bin(np.asarray(x, dtype=float))
+        out = np.full(xb.shape[0], self.base)
+        rows = np.arange(xb.shape[0])
+        for feats, thrs, leaf in zip(self.features, self.thresholds, self.leaves):
+            node = np.zeros(xb.shape[0], dtype=np.int64)
+            for level in range(len(feats)):
+                f = feats[level][node]
+                node = node * 2 + (xb[rows, f] > thrs[level][node])
+            out += self.rate * leaf[node]
+        return out
+
+
+def _split_score(g: np.ndarray, h: np.ndarray, reg_lambda: float) -> np.ndarray:
+    """``g^2 / (h + lambda)`` computed in place on a fresh buffer."""
+    out = np.add(h, reg_lambda)
+    np.divide(g, out, out=out)
+    out *= g
+    return out
+
+
+def _cut_points(col: np.ndarray, max_bins: int) -> np.ndarray:
+    values = np.unique(col)
+    if values.size <= max_bins:
+        return (values[:-1] + values[1:]) / 2.0
+    qs = np.quantile(col, np.linspace(0, 1, max_bins + 1)[1:-1])
+    return np.unique(qs)
+
+
+def fit_boosted_trees(
+    x: np.ndarray,
+    y: np.ndarray,
+    n_trees: int = 300,
+    max_depth: int = 6,
+    rate: float = 0.05,
+    subsample: float = 0.8,
+    colsample: float = 0.8,
+    reg_lambda: float = 1.0,
+    min_child_weight: float = 1.0,
+    max_bins: int = 32,
+    seed: int = 42,
+) -> BoostedTrees:
+    """Fit ``n_trees`` trees of depth ``max_depth`` to ``(x, y)``."""
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
+    n, n_feat = x.shape
+    rng = np.random.default_rng(seed)
+    model = BoostedTrees([_cut_points(x[:, j], max_bins) for j in range(n_feat)], float(y.mean()), rate)
+    xb = model.bin(x)
+    n_bins = max(c.size for c in model.cuts) + 1
+    pred = np.full(n, model.base)
+    rows = np.arange(n)
+    n_rows = max(1, int(round(subsample * n)))
+    n_cols = max(1, int(round(colsample * n_feat)))
+    for _ in range(n_trees):
+        grad = pred - y
+        picked = np.sort(rng.choice(n, n_rows, replace=False))
+        cols = np.sort(rng.choice(n_feat, n_cols, replace=False))
+        base_index = (np.arange(n_cols) * n_bins)[None, :] + xb[np.ix_(picked, cols)]
+        g_rep = np.repeat(grad[picked], n_cols)
+        node = np.zeros(n, dtype=np.int64)
+        feats, thrs = [], []
+        for level in range(max_depth):
+            k = 1 << level
+            flat = (node[picked, None] * (n_cols * n_bins) + base_index).ravel()
+            size = k * n_cols * n_bins
+            hist_g = np.bincount(flat, g_rep, size).reshape(k, n_cols, n_bins)
+            hist_h = np.bincount(flat, None, size).reshape(k, n_cols, n_bins).astype(float)
+            gl, hl = np.cumsum(hist_g, axis=2), np.cumsum(hist_h, axis=2)
+            gt, ht = gl[:, :1, -1:], hl[:, :1, -1:]
+            gain = _split_score(gl, hl, reg_lambda)
+            gain += _split_score(gt - gl, ht - hl, reg_lambda)
+            if min_child_weight > 1.0:
+                # With unit hessians an empty side never gains, so the check is only needed above one.
+                gain[(hl < min_child_weight) | (ht - hl < min_child_weight)] = -np.inf
+            flat_gain = gain.reshape(k, -1)
+            best = flat_gain.argmax(axis=1)
+            parent = (gt * gt / (ht + reg_lambda)).reshape(k)
+            split = flat_gain[np.arange(k), best] - parent > 1e-12
+            f_local = np.where(split, best // n_bins, 0)
+            thr = np.where(split, best % n_bins, n_bins)
+            f_global = cols[f_local]
+            feats.append(f_global)
+            thrs.append(thr)
+            node = node * 2 + (xb[rows, f_global[node]] > thr[node])
+        k = 1 << max_depth
+        leaf_g = np.bincount(node[picked], grad[picked], k)
+        leaf_h = np.bincount(node[picked], None, k)
+        leaf = -leaf_g / (leaf_h + reg_lambda)
+        model.features.append(feats)
+        model.thresholds.append(thrs)
+        model.leaves.append(leaf)
+        pred = pred + rate * leaf[node]
+    return model

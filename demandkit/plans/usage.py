@@ -10,6 +10,7 @@ from demandkit.operators import cleaning as C
 from demandkit.operators import features as FE
 from demandkit.operators import reports as R
 from demandkit.operators import stats as S
+from demandkit.operators.ordered import whole_table_features, with_global_index
 from demandkit.operators.profile import table_profile as profile_table
 from demandkit.operators.windows import growth_rate, lag_column, lagged_mean, rolling_mean, rolling_std
 from demandkit.plans.common import clean, cleaned_usage, log, usage_raw, write_table
@@ -268,3 +269,33 @@ def metric_impact_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
 def marketing_roi_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spend, demand and mean marketing return per region and product category."""
     return R.roi_summary(clean(spark, sf_dir), ["region", "product_category"])
+
+
+WHOLE_TABLE_TRENDS = {
+    "cpu_trend": ("cpu_pct", 3),
+    "memory_trend": ("memory_pct", 3),
+    "instances_trend": ("active_instances", 7),
+}
+
+
+def whole_table_order() -> list:
+    """Date first, as a single-table sort by date does; series keys and measures break ties."""
+    measures = [F.col(c).asc_nulls_first() for c in C.USAGE_MEASURES]
+    return [F.col("date").asc(), *[F.col(k).asc() for k in KEYS], *measures]
+
+
+def whole_table_lags(spark: SparkSession, sf_dir: str, bucket_rows: int = 1_000_000) -> DataFrame:
+    """Lag, lagged-mean, trailing, trend and growth features over all clean usage rows in date order.
+
+    Series are not separated: row ``i`` looks back at rows ``i - k`` of the
+    whole date-sorted table, whichever series they belong to. The numbered
+    table is written once so the bucketed window pass reads fixed positions.
+    """
+    indexed = with_global_index(clean(spark, sf_dir), whole_table_order())
+    indexed = write_table(indexed, spark, "whole_table_lags", "indexed")
+    out = whole_table_features(indexed, FE.TARGET, trends=WHOLE_TABLE_TRENDS, bucket_rows=bucket_rows)
+    features = [
+        "demand_lag_1", "demand_mean_lag_1", "demand_lag_7", "demand_mean_lag_7", "demand_lag_30",
+        "demand_mean_lag_30", "demand_rolling_mean_7", "demand_rolling_std_7", *WHOLE_TABLE_TRENDS, "demand_growth",
+    ]
+    return out.select("row_index", *KEYS, "date", FE.TARGET, *features)

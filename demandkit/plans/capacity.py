@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandkit.operators import capacity as CP
 from demandkit.operators import scoring as SC
 from demandkit.plans.common import broadcast_if_small, capacity_feed, current, log, write_table
+from demandkit.plans.sql import CURRENT_CAPACITY_CTE
 from demandkit.session import job_dir
 from demandkit.sources import read_table
 
@@ -215,3 +216,53 @@ def tenant_segment_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("requests").alias("requests"),
         F.sum("days").cast("bigint").alias("days"),
     )
+
+
+SERIES_INVENTORY_SQL = "WITH" + CURRENT_CAPACITY_CTE + """
+SELECT c.tenant_id, c.region, c.service_tier, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS days, CAST(date_diff('day', min(date), max(date)) + 1 - count(*) AS BIGINT) AS missing_days,
+       count(*) FILTER (WHERE requests IS NULL) AS null_requests, any_value(v.versions) AS versions
+FROM current_capacity c
+JOIN (SELECT tenant_id, region, service_tier, count(*) AS versions FROM capacity_daily GROUP BY ALL) v
+  USING (tenant_id, region, service_tier)
+GROUP BY c.tenant_id, c.region, c.service_tier
+"""
+
+CAPACITY_GAP_REPORT_SQL = "WITH" + CURRENT_CAPACITY_CTE + """
+SELECT tenant_id, region, service_tier, CAST(date + 1 AS DATE) AS gap_start, CAST(next_date - 1 AS DATE) AS gap_end,
+       CAST(date_diff('day', date, next_date) - 1 AS INTEGER) AS gap_days
+FROM (SELECT *, lead(date) OVER (PARTITION BY tenant_id, region, service_tier ORDER BY date) AS next_date
+      FROM current_capacity)
+WHERE date_diff('day', date, next_date) > 1
+"""
+
+CAPACITY_LATEST_MERGE_SQL = "WITH" + CURRENT_CAPACITY_CTE + """
+SELECT tenant_id, region, service_tier, date, requests, cpu_pct, memory_pct, active_instances, ingested_at
+FROM current_capacity
+"""
+
+REGION_CAPACITY_HEADROOM_SQL = "WITH" + CURRENT_CAPACITY_CTE + """
+SELECT d.region, d.date, d.requests, d.instances, d.series, r.geo, r.capacity_units,
+       CASE WHEN r.capacity_units IS NULL OR r.capacity_units = 0 THEN NULL
+            ELSE d.instances / r.capacity_units END AS utilization
+FROM (SELECT region, date, sum(requests) AS requests, CAST(sum(active_instances) AS BIGINT) AS instances,
+             count(*) AS series
+      FROM current_capacity GROUP BY region, date) d
+LEFT JOIN cloud_regions r ON r.region = d.region
+"""
+
+TIER_COST_ESTIMATE_SQL = "WITH" + CURRENT_CAPACITY_CTE + """
+SELECT c.tenant_id, CAST(date_trunc('month', c.date) AS DATE) AS month,
+       CAST(24 * sum(c.active_instances) AS BIGINT) AS instance_hours,
+       sum(c.active_instances * 24 * t.hourly_price_usd) AS cost_usd,
+       count(*) FILTER (WHERE t.service_tier IS NULL OR c.active_instances IS NULL) AS unpriced_rows
+FROM current_capacity c LEFT JOIN service_tiers t ON t.service_tier = c.service_tier
+GROUP BY 1, 2
+"""
+
+TENANT_SEGMENT_DEMAND_SQL = "WITH" + CURRENT_CAPACITY_CTE + """
+SELECT t.segment, CAST(date_trunc('month', c.date) AS DATE) AS month, count(DISTINCT c.tenant_id) AS tenants,
+       sum(c.requests) AS requests, count(*) AS days
+FROM current_capacity c LEFT JOIN tenants t ON t.tenant_id = c.tenant_id
+GROUP BY 1, 2
+"""

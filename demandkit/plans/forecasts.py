@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators import scoring as SC
 from demandkit.plans.common import capacity_feed, current, write_table
+from demandkit.plans.sql import FORECAST_PAIRS_CTE
 from demandkit.sources import read_table
 
 
@@ -41,3 +42,30 @@ def forecast_submission_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every (forecast_id, rule) a submitted row breaks; the violations table is written."""
     violations = SC.submission_violations(submissions(spark, sf_dir), capacity_feed(spark, sf_dir))
     return write_table(violations, spark, "forecast_submission_check", "forecast_violations")
+
+
+FORECAST_ACTUAL_PAIRS_SQL = "WITH" + FORECAST_PAIRS_CTE + """
+SELECT * FROM pairs
+"""
+
+ERROR_BY_HORIZON_SQL = "WITH" + FORECAST_PAIRS_CTE + """
+SELECT model, horizon, count(*) AS pairs, avg(abs(y_pred - y_true)) AS mae,
+       sqrt(avg((y_pred - y_true) * (y_pred - y_true))) AS rmse, avg(y_pred - y_true) AS bias
+FROM known GROUP BY model, horizon
+"""
+
+LEADERBOARD_BY_REGION_SQL = "WITH" + FORECAST_PAIRS_CTE + """
+SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY rmse, model) AS INTEGER) AS rank
+FROM (SELECT region, model, count(*) AS pairs, avg(abs(y_pred - y_true)) AS mae,
+             sqrt(avg((y_pred - y_true) * (y_pred - y_true))) AS rmse, avg(y_pred - y_true) AS bias
+      FROM known GROUP BY region, model)
+"""
+
+SCORE_FORECAST_SUBMISSIONS_SQL = "WITH" + FORECAST_PAIRS_CTE + """
+SELECT *, CAST(row_number() OVER (ORDER BY rmse, model) AS INTEGER) AS rank
+FROM (SELECT model, count(*) AS pairs, avg(abs(y_pred - y_true)) AS mae,
+             sqrt(avg((y_pred - y_true) * (y_pred - y_true))) AS rmse, avg(y_pred - y_true) AS bias,
+             100 * avg(CASE WHEN abs(y_pred) + abs(y_true) = 0 THEN 0
+                            ELSE 2 * abs(y_pred - y_true) / (abs(y_pred) + abs(y_true)) END) AS smape
+      FROM known GROUP BY model)
+"""

@@ -42,3 +42,17 @@ def hourly_utilization_stream(spark: SparkSession, sf_dir: str, lateness_hours:
     return S.hourly_samples(
         spark, table_path(sf_dir, "usage_samples"), _paths(spark, "hourly_utilization_stream"), lateness_hours
     )
+
+
+LATE_SAMPLE_REPORT_SQL = """
+WITH firsts AS (
+    SELECT region, CAST(sample_ts AS DATE) AS day, sample_id, min(sample_ts) AS sample_ts,
+           min(received_ts) AS first_received, count(*) AS copies
+    FROM usage_samples GROUP BY region, day, sample_id
+)
+SELECT region, day AS date, CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS samples,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redeliveries,
+       count(*) FILTER (WHERE first_received > sample_ts + INTERVAL 1 HOUR) AS late_1h,
+       count(*) FILTER (WHERE first_received >= CAST(CAST(sample_ts AS DATE) AS TIMESTAMP) + INTERVAL 3 DAY) AS dropped_2d
+FROM firsts GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from demandkit.operators.ordered import whole_table_features, with_global_index
 from demandkit.operators.profile import table_profile as profile_table
 from demandkit.operators.windows import growth_rate, lag_column, lagged_mean, rolling_mean, rolling_std
 from demandkit.plans.common import clean, cleaned_usage, log, usage_raw, write_table
+from demandkit.plans.sql import CLEAN_USAGE_CTE
 from demandkit.session import job_dir
 from demandkit.sources import SCHEMAS, csv_scan, csv_sink
 
@@ -299,3 +300,52 @@ def whole_table_lags(spark: SparkSession, sf_dir: str, bucket_rows: int = 1_000_
         "demand_mean_lag_30", "demand_rolling_mean_7", "demand_rolling_std_7", *WHOLE_TABLE_TRENDS, "demand_growth",
     ]
     return out.select("row_index", *KEYS, "date", FE.TARGET, *features)
+
+
+DATE_FORMAT_AUDIT_SQL = """
+SELECT date AS raw_date, count(*) AS rows
+FROM usage_raw
+WHERE date IS NULL
+   OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(date, '%Y-%m-%d') IS NULL
+GROUP BY date
+"""
+
+MONTHLY_DEMAND_TREND_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows,
+       CAST(sum(demand_units) AS BIGINT) AS total_demand, avg(demand_units) AS mean_demand
+FROM clean GROUP BY 1
+"""
+
+DEMAND_BY_REGION_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT region, count(*) AS rows, CAST(sum(demand_units) AS BIGINT) AS total_demand,
+       avg(demand_units) AS mean_demand
+FROM clean GROUP BY region
+"""
+
+DEMAND_LAGS_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date,
+       CAST(row_number() OVER w - 1 AS INTEGER) AS row_index, demand_units,
+       lag(demand_units, 1) OVER w AS demand_lag_1,
+       lag(demand_units, 7) OVER w AS demand_lag_7,
+       lag(demand_units, 30) OVER w AS demand_lag_30
+FROM clean
+WINDOW w AS (PARTITION BY tenant_id, region, product_category
+             ORDER BY date, demand_units NULLS FIRST, cpu_pct NULLS FIRST, memory_pct NULLS FIRST,
+                      active_instances NULLS FIRST, avg_temperature_c NULLS FIRST,
+                      marketing_spend_usd NULLS FIRST, competitor_index NULLS FIRST)
+"""
+
+DEMAND_HISTOGRAM_SQL = "WITH" + CLEAN_USAGE_CTE + """,
+bounds AS (SELECT min(demand_units) AS lo, max(demand_units) AS hi FROM clean),
+binned AS (
+    SELECT CASE WHEN hi = lo THEN 1
+                ELSE least(CAST(floor((demand_units - lo) / ((hi - lo) / 20.0)) AS INTEGER) + 1, 20) END AS bin
+    FROM clean, bounds WHERE demand_units IS NOT NULL
+)
+SELECT CAST(r.bin AS INTEGER) AS bin, lo + (r.bin - 1) * (hi - lo) / 20.0 AS lower,
+       lo + r.bin * (hi - lo) / 20.0 AS upper, count(x.bin) AS rows
+FROM (SELECT range AS bin FROM range(1, 21)) r CROSS JOIN bounds
+LEFT JOIN binned x ON x.bin = r.bin
+GROUP BY r.bin, lo, hi
+"""

@@ -59,18 +59,19 @@ def total_load(df: DataFrame) -> Column:
 def with_spike_flags(df: DataFrame, flags: dict[str, tuple[str, float]] | None = None) -> DataFrame:
     """Add a 0/1 flag per measure: strictly above the measure's whole-table quantile.
 
-    The thresholds are one aggregate (a single row), broadcast to every task.
+    The thresholds are one whole-table aggregate (a single row), applied as literals.
     """
     flags = {k: v for k, v in (flags or SPIKE_QUANTILES).items() if v[0] in df.columns}
     if not flags:
         return df
     specs = {f"thr__{name}": (F.col(col), q) for name, (col, q) in flags.items()}
-    thresholds = stats.quantile_thresholds(df, specs)
-    joined = df.crossJoin(F.broadcast(thresholds))
-    cols = {
-        name: F.when(F.col(col) > F.col(f"thr__{name}"), 1).otherwise(0) for name, (col, _) in flags.items()
-    }
-    return joined.withColumns(cols).drop(*specs)
+    thresholds = stats.one_row(stats.quantile_thresholds(df, specs))
+    cols = {}
+    for name, (col, _) in flags.items():
+        thr = thresholds[f"thr__{name}"]
+        above = F.col(col) > F.lit(float(thr)) if thr is not None else F.lit(False)
+        cols[name] = F.when(above, 1).otherwise(0)
+    return df.withColumns(cols)
 
 
 def threshold_flags(df: DataFrame, competitor_limit: float = COMPETITOR_LIMIT, utilization_limit: float = UTILIZATION_LIMIT) -> DataFrame:

@@ -65,28 +65,39 @@ def pearson(cov: Column, var_a: Column, var_b: Column) -> Column:
     return F.try_divide(cov, F.sqrt(var_a * var_b))
 
 
+def one_row(aggregate: DataFrame) -> dict:
+    """The single row of a whole-table aggregate, as a dict of Python values.
+
+    Only for aggregates with no grouping: the result is one row whatever the
+    table size, so bringing it to the driver and back as literals costs
+    nothing and keeps the main plan a plain projection.
+    """
+    return aggregate.first().asDict()
+
+
 def standardize(df: DataFrame, cols: Sequence[str], prefix: str = "", keep_raw: bool = False) -> DataFrame:
     """Z-score ``cols`` with population mean and deviation over all rows of ``df``.
 
-    A column whose deviation is 0 becomes 0. Statistics are one aggregate,
-    broadcast back as a single row.
+    A column whose deviation is 0 (or undefined) becomes 0. The statistics
+    are one aggregate, applied as literals.
     """
-    stats = df.agg(
-        *[F.avg(c).alias(f"mu__{c}") for c in cols],
-        *[F.stddev_pop(c).alias(f"sd__{c}") for c in cols],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    z = {
-        f"{prefix}{c}": F.when(F.col(f"sd__{c}") == 0, F.lit(0.0)).otherwise(
-            (F.col(c) - F.col(f"mu__{c}")) / F.col(f"sd__{c}")
+    stats = one_row(
+        df.agg(
+            *[F.avg(c).alias(f"mu__{c}") for c in cols],
+            *[F.stddev_pop(c).alias(f"sd__{c}") for c in cols],
         )
-        for c in cols
-    }
-    out = joined.withColumns(z)
-    drop = [f"mu__{c}" for c in cols] + [f"sd__{c}" for c in cols]
+    )
+    z = {}
+    for c in cols:
+        mu, sd = stats[f"mu__{c}"], stats[f"sd__{c}"]
+        if mu is None or not sd:
+            z[f"{prefix}{c}"] = F.when(F.col(c).isNotNull(), F.lit(0.0))
+        else:
+            z[f"{prefix}{c}"] = (F.col(c) - F.lit(float(mu))) / F.lit(float(sd))
+    out = df.withColumns(z)
     if prefix and not keep_raw:
-        drop += list(cols)
-    return out.drop(*drop)
+        out = out.drop(*cols)
+    return out
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

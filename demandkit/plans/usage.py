@@ -349,3 +349,47 @@ FROM (SELECT range AS bin FROM range(1, 21)) r CROSS JOIN bounds
 LEFT JOIN binned x ON x.bin = r.bin
 GROUP BY r.bin, lo, hi
 """
+
+USAGE_QUANTILES_SQL = "WITH" + CLEAN_USAGE_CTE + """,
+measures AS (
+    SELECT 'cpu_pct' AS measure, CAST(cpu_pct AS DOUBLE) AS v FROM clean
+    UNION ALL SELECT 'memory_pct', CAST(memory_pct AS DOUBLE) FROM clean
+    UNION ALL SELECT 'marketing_spend_usd', marketing_spend_usd FROM clean
+    UNION ALL SELECT 'total_load', CAST(cpu_pct + memory_pct AS DOUBLE) FROM clean
+),
+per_measure AS (
+    SELECT measure, count(v) AS n,
+           quantile_cont(v, [0.25, 0.5, 0.75, 0.85, 0.9]) AS vals
+    FROM measures GROUP BY measure
+)
+SELECT measure, CAST([0.25, 0.5, 0.75, 0.85, 0.9][i] AS DOUBLE) AS q, n, vals[i] AS value
+FROM per_measure CROSS JOIN range(1, 6) AS r(i)
+"""
+
+STANDARDIZE_FEATURES_SQL = "WITH" + CLEAN_USAGE_CTE + """,
+kept AS (SELECT * FROM clean WHERE COLUMNS(*) IS NOT NULL),
+s AS (SELECT avg(cpu_pct) AS m1, stddev_pop(cpu_pct) AS s1, avg(memory_pct) AS m2, stddev_pop(memory_pct) AS s2,
+             avg(active_instances) AS m3, stddev_pop(active_instances) AS s3,
+             avg(avg_temperature_c) AS m4, stddev_pop(avg_temperature_c) AS s4,
+             avg(marketing_spend_usd) AS m5, stddev_pop(marketing_spend_usd) AS s5,
+             avg(competitor_index) AS m6, stddev_pop(competitor_index) AS s6 FROM kept)
+SELECT tenant_id, region, product_category, date, demand_units,
+       CASE WHEN s1 = 0 THEN 0.0 ELSE (cpu_pct - m1) / s1 END AS z_cpu_pct,
+       CASE WHEN s2 = 0 THEN 0.0 ELSE (memory_pct - m2) / s2 END AS z_memory_pct,
+       CASE WHEN s3 = 0 THEN 0.0 ELSE (active_instances - m3) / s3 END AS z_active_instances,
+       CASE WHEN s4 = 0 THEN 0.0 ELSE (avg_temperature_c - m4) / s4 END AS z_avg_temperature_c,
+       CASE WHEN s5 = 0 THEN 0.0 ELSE (marketing_spend_usd - m5) / s5 END AS z_marketing_spend_usd,
+       CASE WHEN s6 = 0 THEN 0.0 ELSE (competitor_index - m6) / s6 END AS z_competitor_index
+FROM kept CROSS JOIN s
+"""
+
+QUANTILE_SPIKE_FLAGS_SQL = "WITH" + CLEAN_USAGE_CTE + """,
+t AS (SELECT quantile_cont(cpu_pct, 0.9) AS c, quantile_cont(memory_pct, 0.9) AS m,
+             quantile_cont(marketing_spend_usd, 0.75) AS k, quantile_cont(cpu_pct + memory_pct, 0.85) AS l FROM clean)
+SELECT tenant_id, region, product_category, date, demand_units, cpu_pct + memory_pct AS total_load,
+       CAST(coalesce(cpu_pct > c, false) AS INTEGER) AS cpu_spike,
+       CAST(coalesce(memory_pct > m, false) AS INTEGER) AS memory_spike,
+       CAST(coalesce(marketing_spend_usd > k, false) AS INTEGER) AS high_marketing,
+       CAST(coalesce(cpu_pct + memory_pct > l, false) AS INTEGER) AS service_stress
+FROM clean CROSS JOIN t
+"""

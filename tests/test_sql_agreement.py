@@ -15,6 +15,9 @@ CASES = {
     "demand_by_region": (usage.demand_by_region, usage.DEMAND_BY_REGION_SQL),
     "demand_lags": (usage.demand_lags, usage.DEMAND_LAGS_SQL),
     "demand_histogram": (usage.demand_histogram, usage.DEMAND_HISTOGRAM_SQL),
+    "usage_quantiles": (usage.usage_quantiles, usage.USAGE_QUANTILES_SQL),
+    "standardize_features": (usage.standardize_features, usage.STANDARDIZE_FEATURES_SQL),
+    "quantile_spike_flags": (usage.quantile_spike_flags, usage.QUANTILE_SPIKE_FLAGS_SQL),
     "series_inventory": (capacity.series_inventory, capacity.SERIES_INVENTORY_SQL),
     "capacity_gap_report": (capacity.capacity_gap_report, capacity.CAPACITY_GAP_REPORT_SQL),
     "capacity_latest_merge": (capacity.capacity_latest_merge, capacity.CAPACITY_LATEST_MERGE_SQL),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.operators.windows import growth_from, lag_column, lagged_mean, rolling_mean, rolling_std
+from demandkit.session import ensure_checkpoint_dir
 
 HALO = 30
 BUCKET_ROWS = 1_000_000
@@ -29,13 +30,15 @@ def with_global_index(df: DataFrame, order: Sequence, name: str = "row_index") -
 
     The sort assigns contiguous ranges to partitions; positions are the
     partition's offset (a running sum over one row per partition, a table
-    bounded by the partition count) plus the row's place inside it. Callers
-    should persist the result before reusing it, as a re-run sort may cut
-    partitions differently.
+    bounded by the partition count) plus the row's place inside it. The
+    sorted, tagged rows are checkpointed to the shared checkpoint folder, so
+    both uses see the same partitions and a lost executor does not re-sort.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    # Checkpointed so the partition ids read by the offsets and by the rows come from one sort.
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
-    )
+    ).checkpoint(eager=True)
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

@@ -71,13 +71,11 @@ def roi_summary(df: DataFrame, by: Sequence[str], spend: str = "marketing_spend_
 def tukey_filter(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Rows whose ``col`` lies within the Tukey fences [q1 - k IQR, q3 + k IQR]; nulls are kept.
 
-    The quartiles are one exact aggregate over the whole table, broadcast back.
+    The quartiles are exact whole-table quantiles, applied as literals.
     """
-    q = stats.quantile_thresholds(df, {"q1__": (F.col(col), 0.25), "q3__": (F.col(col), 0.75)})
-    iqr = F.col("q3__") - F.col("q1__")
-    fences = q.select((F.col("q1__") - k * iqr).alias("lo__"), (F.col("q3__") + k * iqr).alias("hi__"))
-    return (
-        df.crossJoin(F.broadcast(fences))
-        .where(F.col(col).isNull() | F.col(col).between(F.col("lo__"), F.col("hi__")))
-        .drop("lo__", "hi__")
-    )
+    q = stats.quantile_thresholds(df, {"q1": (F.col(col), 0.25), "q3": (F.col(col), 0.75)})
+    if q["q1"] is None:
+        return df
+    iqr = q["q3"] - q["q1"]
+    lo, hi = q["q1"] - k * iqr, q["q3"] + k * iqr
+    return df.where(F.col(col).isNull() | F.col(col).between(F.lit(lo), F.lit(hi)))

@@ -1,8 +1,10 @@
 """Whole-table statistics: quantiles, scaling, correlation and regression.
 
-Each statistic is one aggregate with map-side partial aggregation, so a
-scan of any size shuffles only a handful of partial states. Results that
-are joined back to fact rows are single-row tables, broadcast by design.
+Moments, correlations and regressions are single aggregates with map-side
+partial aggregation, so a scan of any size shuffles only a handful of partial
+states. Exact quantiles come from one distributed sort and a lookup of the
+ranks they need. Statistics applied back to fact rows are a handful of
+values, used as literals.
 """
 
 from __future__ import annotations
@@ -12,19 +14,61 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.operators.ordered import with_global_index
 
-def exact_quantiles(df: DataFrame, measures: Mapping[str, Column], qs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles at 0-based position q(n - 1), nulls skipped.
 
-    One row per (measure, q) with n = non-null values and value (null when n = 0).
+def quantile_table(df: DataFrame, specs: Mapping[str, tuple[Column, Sequence[float]]]) -> DataFrame:
+    """Exact quantiles, linearly interpolated at 0-based position q(n - 1) of the sorted non-null values.
+
+    ``specs`` maps a measure name to (expression, quantiles). One row per
+    (measure, q): measure, q, n (non-null values) and value (null when n = 0).
+
+    The values of all measures are sorted once together (a range-partitioned
+    sort, spread over every task) and numbered; each wanted quantile then
+    reads the one or two values at its positions through a join with a table
+    of at most two rows per (measure, q). No task or aggregation buffer ever
+    holds more than its share of the sorted values, however many distinct
+    values a measure has.
     """
-    qs = [float(q) for q in qs]
-    aggs = []
-    for name, expr in measures.items():
-        aggs.append(F.count(expr).alias(f"n__{name}"))
-        aggs.append(F.percentile(expr, qs).alias(f"p__{name}"))
-    wide = df.agg(*aggs)
-    return _long_quantiles(wide, list(measures), qs)
+    spark = df.sparkSession
+    names = list(specs)
+    values = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("measure"), specs[n][0].cast("double").alias("v")) for n in names])
+        ).alias("r")
+    ).select("r.*")
+    values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    indexed = with_global_index(values, [F.col("measure").asc(), F.col("v").asc()], "pos")
+    spans = indexed.groupBy("measure").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
+    grid = spark.createDataFrame(
+        [(n, float(q)) for n in names for q in specs[n][1]], "measure string, q double"
+    )
+    wanted = grid.join(spans, "measure", "left").select(
+        "measure", "q", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "start",
+        (F.col("q") * (F.col("n") - 1)).alias("at"),
+    )
+    lo = F.floor("at").cast("bigint")
+    hi = F.ceil("at").cast("bigint")
+    positions = wanted.where(F.col("n") > 0).select(
+        "measure", "q", (F.col("at") - lo).alias("frac"),
+        F.explode(F.array(F.struct(F.lit(0).alias("side"), (F.col("start") + lo).alias("pos")),
+                          F.struct(F.lit(1).alias("side"), (F.col("start") + hi).alias("pos")))).alias("p"),
+    ).select("measure", "q", "frac", "p.side", "p.pos")
+    # At most two rows per wanted quantile: a bounded table, broadcast to the sorted values.
+    picked = indexed.join(F.broadcast(positions), ["measure", "pos"]).groupBy("measure", "q").agg(
+        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v_hi"),
+        F.first("frac").alias("frac"),
+    )
+    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
+    return wanted.join(picked, ["measure", "q"], "left").select(
+        "measure", "q", "n", F.when(F.col("n") > 0, value).cast("double").alias("value")
+    )
+
+
+def exact_quantiles(df: DataFrame, measures: Mapping[str, Column], qs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles ``qs`` of every measure (see :func:`quantile_table`)."""
+    return quantile_table(df, {name: (expr, list(qs)) for name, expr in measures.items()})
 
 
 def approx_quantiles(
@@ -55,9 +99,10 @@ def _long_quantiles(wide: DataFrame, names: list[str], qs: list[float]) -> DataF
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def quantile_thresholds(df: DataFrame, specs: Mapping[str, tuple[Column, float]]) -> DataFrame:
-    """A one-row table with the exact ``q`` quantile of each named expression."""
-    return df.agg(*[F.percentile(expr, float(q)).alias(name) for name, (expr, q) in specs.items()])
+def quantile_thresholds(df: DataFrame, specs: Mapping[str, tuple[Column, float]]) -> dict[str, float | None]:
+    """The exact ``q`` quantile of each named expression, as Python values (one per name)."""
+    table = quantile_table(df, {name: (expr, [q]) for name, (expr, q) in specs.items()})
+    return {r["measure"]: r["value"] for r in table.collect()}
 
 
 def pearson(cov: Column, var_a: Column, var_b: Column) -> Column:

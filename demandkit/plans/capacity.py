@@ -36,53 +36,71 @@ def _batch_index(ingested: str, origin_micros: int, length_micros: int):
     return F.floor((F.unix_micros(ingested) - F.lit(origin_micros)) / F.lit(length_micros)).cast("bigint")
 
 
+def _last_commit(commits: str) -> dict | None:
+    done = sorted(int(f.split(".")[0]) for f in os.listdir(commits) if f.endswith(".json"))
+    if not done:
+        return None
+    with open(os.path.join(commits, f"{done[-1]}.json")) as fh:
+        return json.load(fh)
+
+
+def _part_path(versions: str, batch: int, part: str) -> str:
+    return os.path.join(versions, str(batch), f"__part={part}")
+
+
 def incremental_merge(
     spark: SparkSession,
     feed: DataFrame,
     state_dir: str,
     batch_days: int = 30,
     stop_after: int | None = None,
+    grain: str = "month",
 ) -> DataFrame:
     """Upsert ``feed`` into a current table in ``ingested_at`` batches of ``batch_days``.
 
-    Progress is durable: batch ``n`` writes snapshot ``n`` (the previous
-    snapshot upserted with the batch, a row replaced only by a greater
-    version) and then a commit marker. A run resumes after the last committed
-    batch; a batch cut short is simply redone, as its snapshot folder is
-    overwritten and the upsert is idempotent. ``stop_after`` ends the run after
-    that many batches (to exercise a restart). Returns the latest snapshot.
+    The current table is split into parts by ``grain`` of ``date`` (a month by
+    default). A batch rewrites only the parts its rows fall in: each such part
+    is read, upserted with the batch (a row replaced only by a greater
+    version) and written as a new version under the batch's folder, and then
+    a commit file names, for every part, the batch whose version is current.
+    Older versions are left in place, so a batch stopped at any point is simply
+    redone: its folder is overwritten and the upsert is idempotent. A run
+    resumes after the last commit. ``stop_after`` ends the run after that many
+    batches (to exercise a restart). Returns the current table.
     """
     day = 86_400_000_000
     length = batch_days * day
     commits = os.path.join(state_dir, "commits")
-    snapshots = os.path.join(state_dir, "snapshots")
+    versions = os.path.join(state_dir, "versions")
     os.makedirs(commits, exist_ok=True)
-    done = sorted(int(f.split(".")[0]) for f in os.listdir(commits) if f.endswith(".json"))
-    tagged = feed.select(*CP.CAPACITY_COLUMNS).withColumn("__batch", _batch_index("ingested_at", 0, length))
-    pending = [
-        r[0]
-        for r in tagged.where(F.col("__batch") > F.lit(done[-1] if done else -1))
-        .select("__batch")
-        .distinct()
-        .orderBy("__batch")
-        .collect()
-    ]
-    last = done[-1] if done else None
-    for i, batch in enumerate(pending):
+    state = _last_commit(commits) or {"batch": -1, "parts": {}}
+    parts: dict[str, int] = dict(state["parts"])
+    tagged = feed.select(*CP.CAPACITY_COLUMNS).withColumns(
+        {"__batch": _batch_index("ingested_at", 0, length), "__part": F.trunc("date", grain).cast("string")}
+    )
+    # One row per (batch, part): bounded by the calendar span, not by the feed size.
+    pending: dict[int, list[str]] = {}
+    for r in tagged.where(F.col("__batch") > F.lit(state["batch"])).select("__batch", "__part").distinct().collect():
+        pending.setdefault(r["__batch"], []).append(r["__part"])
+    for i, batch in enumerate(sorted(pending)):
         if stop_after is not None and i >= stop_after:
             break
+        touched = sorted(pending[batch])
         rows = tagged.where(F.col("__batch") == batch).drop("__batch")
-        if last is not None:
-            rows = spark.read.parquet(os.path.join(snapshots, str(last))).unionByName(rows)
-        target = os.path.join(snapshots, str(batch))
-        CP.latest_versions(rows).write.mode("overwrite").parquet(target)
+        old = [_part_path(versions, parts[p], p) for p in touched if p in parts]
+        if old:
+            current = spark.read.schema(rows.drop("__part").schema).parquet(*old)
+            rows = current.withColumn("__part", F.trunc("date", grain).cast("string")).unionByName(rows)
+        merged = CP.latest_versions(rows.drop("__part")).withColumn("__part", F.trunc("date", grain).cast("string"))
+        merged.write.mode("overwrite").partitionBy("__part").parquet(os.path.join(versions, str(batch)))
+        parts.update({p: batch for p in touched})
         with open(os.path.join(commits, f"{batch}.json"), "w") as fh:
-            json.dump({"batch": batch, "batch_days": batch_days}, fh)
-        log.info("capacity merge: committed batch %d", batch)
-        last = batch
-    if last is None:
+            json.dump({"batch": batch, "batch_days": batch_days, "grain": grain, "parts": parts}, fh)
+        log.info("capacity merge: committed batch %d (%d parts)", batch, len(touched))
+    if not parts:
         return spark.createDataFrame([], CP.latest_versions(feed).schema)
-    return spark.read.parquet(os.path.join(snapshots, str(last)))
+    schema = CP.latest_versions(feed.select(*CP.CAPACITY_COLUMNS)).schema
+    return spark.read.schema(schema).parquet(*[_part_path(versions, b, p) for p, b in sorted(parts.items())])
 
 
 def capacity_incremental_merge(spark: SparkSession, sf_dir: str, batch_days: int = 30) -> DataFrame:

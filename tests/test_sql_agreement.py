@@ -21,6 +21,7 @@ CASES = {
     "series_inventory": (capacity.series_inventory, capacity.SERIES_INVENTORY_SQL),
     "capacity_gap_report": (capacity.capacity_gap_report, capacity.CAPACITY_GAP_REPORT_SQL),
     "capacity_latest_merge": (capacity.capacity_latest_merge, capacity.CAPACITY_LATEST_MERGE_SQL),
+    "capacity_incremental_merge": (capacity.capacity_incremental_merge, capacity.CAPACITY_LATEST_MERGE_SQL),
     "region_capacity_headroom": (capacity.region_capacity_headroom, capacity.REGION_CAPACITY_HEADROOM_SQL),
     "tier_cost_estimate": (capacity.tier_cost_estimate, capacity.TIER_COST_ESTIMATE_SQL),
     "tenant_segment_demand": (capacity.tenant_segment_demand, capacity.TENANT_SEGMENT_DEMAND_SQL),

@@ -42,6 +42,11 @@ class StreamPaths:
     changelog: str
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def sample_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
     """``usage_samples`` files under ``source`` (a folder, a file or a glob) read as a stream."""
     reader = spark.readStream.schema(SCHEMAS["usage_samples"]).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,6 +77,11 @@ def run_changelog(state: DataFrame, paths: StreamPaths, available_now: bool = Tr
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{paths.changelog}/batch_id={batch_id}")
 
+    spark = state.sparkSession
+    # Keep per-sample state on local disk rather than in executor memory, unless a provider is configured.
+    if spark.conf.get(STATE_PROVIDER_KEY, None) in (None, "", DEFAULT_STATE_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)

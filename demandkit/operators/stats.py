@@ -17,20 +17,25 @@ from pyspark.sql import functions as F
 from demandkit.operators.ordered import with_global_index
 
 
-def quantile_table(df: DataFrame, specs: Mapping[str, tuple[Column, Sequence[float]]]) -> DataFrame:
+# Measures with at most this many distinct values use Spark's exact percentile
+# aggregate, whose buffer holds one entry per distinct value; others are sorted.
+MAX_DISTINCT_IN_BUFFER = 1_000_000
+
+
+def quantile_table(
+    df: DataFrame, specs: Mapping[str, tuple[Column, Sequence[float]]], max_distinct: int = MAX_DISTINCT_IN_BUFFER
+) -> DataFrame:
     """Exact quantiles, linearly interpolated at 0-based position q(n - 1) of the sorted non-null values.
 
     ``specs`` maps a measure name to (expression, quantiles). One row per
     (measure, q): measure, q, n (non-null values) and value (null when n = 0).
 
-    The values of all measures are sorted once together (a range-partitioned
-    sort, spread over every task) and numbered; each wanted quantile then
-    reads the one or two values at its positions through a join with a table
-    of at most two rows per (measure, q). No task or aggregation buffer ever
-    holds more than its share of the sorted values, however many distinct
-    values a measure has.
+    A sketch first estimates each measure's distinct values (one aggregate).
+    Measures safely under ``max_distinct`` are answered by the percentile
+    aggregate, whose partial buffers are bounded by that count; the rest go
+    through one distributed sort (:func:`_sorted_quantiles`), so no buffer
+    grows with the table.
     """
-    spark = df.sparkSession
     names = list(specs)
     values = df.select(
         F.explode(
@@ -38,10 +43,53 @@ def quantile_table(df: DataFrame, specs: Mapping[str, tuple[Column, Sequence[flo
         ).alias("r")
     ).select("r.*")
     values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    estimate = one_row(
+        df.agg(*[F.approx_count_distinct(specs[n][0], 0.05).alias(n) for n in names])
+    )
+    small = [n for n in names if estimate[n] <= max_distinct // 2]
+    large = [n for n in names if n not in small]
+    parts = []
+    if small:
+        aggs = []
+        for n in small:
+            v = F.when(F.col("measure") == n, F.col("v"))
+            aggs += [F.count(v).alias(f"n__{n}"), F.percentile(v, [float(q) for q in specs[n][1]]).alias(f"p__{n}")]
+        wide = values.where(F.col("measure").isin(small)).agg(*aggs)
+        rows = [
+            F.struct(
+                F.lit(n).alias("measure"),
+                F.lit(float(q)).alias("q"),
+                F.col(f"n__{n}").cast("bigint").alias("n"),
+                F.col(f"p__{n}")[i].cast("double").alias("value"),
+            )
+            for n in small
+            for i, q in enumerate(specs[n][1])
+        ]
+        parts.append(wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
+    if large:
+        parts.append(_sorted_quantiles(values.where(F.col("measure").isin(large)), {n: specs[n][1] for n in large}))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _sorted_quantiles(values: DataFrame, specs: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Quantiles of long ``values`` (measure, v) from a distributed sort.
+
+    The values of all measures are sorted once together (a range-partitioned
+    sort, spread over every task) and numbered; each wanted quantile then
+    reads the one or two values at its positions through a join with a table
+    of at most two rows per (measure, q). No task or aggregation buffer ever
+    holds more than its share of the sorted values, however many distinct
+    values a measure has.
+    """
+    spark = values.sparkSession
+    names = list(specs)
     indexed = with_global_index(values, [F.col("measure").asc(), F.col("v").asc()], "pos")
     spans = indexed.groupBy("measure").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
     grid = spark.createDataFrame(
-        [(n, float(q)) for n in names for q in specs[n][1]], "measure string, q double"
+        [(n, float(q)) for n in names for q in specs[n]], "measure string, q double"
     )
     wanted = grid.join(spans, "measure", "left").select(
         "measure", "q", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "start",

@@ -185,8 +185,14 @@ def optional_feature_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 38-column model-ready feature table, written as parquet."""
-    return write_table(FE.feature_table(clean(spark, sf_dir)), spark, "build_feature_table", "model_ready_features")
+    """The 38-column model-ready feature table, written as parquet.
+
+    Clean usage is written once first: the quantile thresholds, the scaler
+    statistics and the final table each read it, instead of each repeating
+    the deduplication shuffle over the raw feed.
+    """
+    cleaned = write_table(clean(spark, sf_dir), spark, "build_feature_table", "usage_clean")
+    return write_table(FE.feature_table(cleaned), spark, "build_feature_table", "model_ready_features")
 
 
 def _quantile_measures(df: DataFrame) -> dict:

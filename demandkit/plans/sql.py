@@ -60,3 +60,10 @@ pairs AS (
      AND c.date = l.target_date
 ),
 known AS (SELECT * FROM pairs WHERE y_pred IS NOT NULL AND y_true IS NOT NULL)"""
+
+# The series window of clean usage: its series keys and its total order.
+USAGE_SERIES_WINDOW = """
+WINDOW w AS (PARTITION BY tenant_id, region, product_category
+             ORDER BY date, demand_units NULLS FIRST, cpu_pct NULLS FIRST, memory_pct NULLS FIRST,
+                      active_instances NULLS FIRST, avg_temperature_c NULLS FIRST,
+                      marketing_spend_usd NULLS FIRST, competitor_index NULLS FIRST)"""

@@ -14,7 +14,7 @@ from demandkit.operators.ordered import whole_table_features, with_global_index
 from demandkit.operators.profile import table_profile as profile_table
 from demandkit.operators.windows import growth_rate, lag_column, lagged_mean, rolling_mean, rolling_std
 from demandkit.plans.common import clean, cleaned_usage, log, usage_raw, write_table
-from demandkit.plans.sql import CLEAN_USAGE_CTE
+from demandkit.plans.sql import CLEAN_USAGE_CTE, USAGE_SERIES_WINDOW
 from demandkit.session import job_dir
 from demandkit.sources import SCHEMAS, csv_scan, csv_sink
 
@@ -399,3 +399,45 @@ SELECT tenant_id, region, product_category, date, demand_units, cpu_pct + memory
        CAST(coalesce(cpu_pct + memory_pct > l, false) AS INTEGER) AS service_stress
 FROM clean CROSS JOIN t
 """
+
+COMPLETE_ROWS_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT * FROM clean WHERE COLUMNS(*) IS NOT NULL
+"""
+
+NUMERIC_PROJECTION_SQL = """
+SELECT demand_units, cpu_pct, memory_pct, active_instances, avg_temperature_c, marketing_spend_usd, competitor_index
+FROM (SELECT DISTINCT * FROM usage_raw)
+"""
+
+SERIES_ROW_INDEX_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date, demand_units,
+       CAST(row_number() OVER w - 1 AS INTEGER) AS row_index
+FROM clean""" + USAGE_SERIES_WINDOW
+
+TUKEY_OUTLIER_FILTER_SQL = "WITH" + CLEAN_USAGE_CTE + """,
+q AS (SELECT quantile_cont(demand_units, 0.25) AS q1, quantile_cont(demand_units, 0.75) AS q3 FROM clean)
+SELECT clean.* FROM clean CROSS JOIN q
+WHERE demand_units IS NULL
+   OR demand_units BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+"""
+
+DEMAND_ROLLING_STD_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date, CAST(row_number() OVER w - 1 AS INTEGER) AS row_index,
+       CASE WHEN count(demand_units) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+            THEN stddev_samp(demand_units) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END
+           AS demand_rolling_std_7
+FROM clean""" + USAGE_SERIES_WINDOW
+
+MARKETING_ROI_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date, demand_units, marketing_spend_usd,
+       CASE WHEN marketing_spend_usd + 1 = 0 THEN NULL ELSE demand_units / (marketing_spend_usd + 1) END
+           AS marketing_roi
+FROM clean
+"""
+
+THRESHOLD_FLAGS_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date, demand_units, competitor_index, cpu_pct, memory_pct,
+       CAST(coalesce(competitor_index > 0.8, false) AS INTEGER) AS competitor_threat,
+       CAST(coalesce(cpu_pct > 70 AND memory_pct > 70, false) AS INTEGER) AS high_utilization
+FROM clean
+"""

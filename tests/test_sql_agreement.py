@@ -15,6 +15,13 @@ CASES = {
     "demand_by_region": (usage.demand_by_region, usage.DEMAND_BY_REGION_SQL),
     "demand_lags": (usage.demand_lags, usage.DEMAND_LAGS_SQL),
     "demand_histogram": (usage.demand_histogram, usage.DEMAND_HISTOGRAM_SQL),
+    "complete_rows": (usage.complete_rows, usage.COMPLETE_ROWS_SQL),
+    "numeric_projection": (usage.numeric_projection, usage.NUMERIC_PROJECTION_SQL),
+    "series_row_index": (usage.series_row_index, usage.SERIES_ROW_INDEX_SQL),
+    "tukey_outlier_filter": (usage.tukey_outlier_filter, usage.TUKEY_OUTLIER_FILTER_SQL),
+    "demand_rolling_std": (usage.demand_rolling_std, usage.DEMAND_ROLLING_STD_SQL),
+    "marketing_roi": (usage.marketing_roi, usage.MARKETING_ROI_SQL),
+    "threshold_flags": (usage.threshold_flags, usage.THRESHOLD_FLAGS_SQL),
     "usage_quantiles": (usage.usage_quantiles, usage.USAGE_QUANTILES_SQL),
     "standardize_features": (usage.standardize_features, usage.STANDARDIZE_FEATURES_SQL),
     "quantile_spike_flags": (usage.quantile_spike_flags, usage.QUANTILE_SPIKE_FLAGS_SQL),

@@ -441,3 +441,43 @@ SELECT tenant_id, region, product_category, date, demand_units, competitor_index
        CAST(coalesce(cpu_pct > 70 AND memory_pct > 70, false) AS INTEGER) AS high_utilization
 FROM clean
 """
+
+CLEAN_USAGE_FEED_SQL = """
+SELECT tenant_id,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
+       region, product_category, demand_units, cpu_pct, memory_pct, active_instances, avg_temperature_c,
+       marketing_spend_usd, competitor_index
+FROM (SELECT DISTINCT * FROM usage_raw)
+"""
+
+DEMAND_LAGGED_MEANS_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date, CAST(row_number() OVER w - 1 AS INTEGER) AS row_index,
+       demand_units,
+       CASE WHEN count(demand_units) OVER (w ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) = 1
+            THEN avg(demand_units) OVER (w ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING) END AS demand_mean_lag_1,
+       CASE WHEN count(demand_units) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+            THEN avg(demand_units) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS demand_mean_lag_7,
+       CASE WHEN count(demand_units) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) = 30
+            THEN avg(demand_units) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) END AS demand_mean_lag_30
+FROM clean""" + USAGE_SERIES_WINDOW
+
+MARKETING_ROI_SUMMARY_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT region, product_category, count(*) AS rows, sum(marketing_spend_usd) AS total_spend,
+       CAST(sum(demand_units) AS BIGINT) AS total_demand,
+       avg(CASE WHEN marketing_spend_usd + 1 = 0 THEN NULL ELSE demand_units / (marketing_spend_usd + 1) END)
+           AS mean_roi
+FROM clean GROUP BY region, product_category
+"""
+
+CALENDAR_FEATURES_SQL = "WITH" + CLEAN_USAGE_CTE + """
+SELECT tenant_id, region, product_category, date, demand_units,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week,
+       CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend,
+       CAST(date = last_day(date) AS INTEGER) AS is_month_end,
+       CAST(quarter(date) = 1 AS INTEGER) AS season_q1, CAST(quarter(date) = 2 AS INTEGER) AS season_q2,
+       CAST(quarter(date) = 3 AS INTEGER) AS season_q3, CAST(quarter(date) = 4 AS INTEGER) AS season_q4
+FROM clean
+"""

@@ -22,6 +22,10 @@ CASES = {
     "demand_rolling_std": (usage.demand_rolling_std, usage.DEMAND_ROLLING_STD_SQL),
     "marketing_roi": (usage.marketing_roi, usage.MARKETING_ROI_SQL),
     "threshold_flags": (usage.threshold_flags, usage.THRESHOLD_FLAGS_SQL),
+    "clean_usage_feed": (usage.clean_usage_feed, usage.CLEAN_USAGE_FEED_SQL),
+    "demand_lagged_means": (usage.demand_lagged_means, usage.DEMAND_LAGGED_MEANS_SQL),
+    "marketing_roi_summary": (usage.marketing_roi_summary, usage.MARKETING_ROI_SUMMARY_SQL),
+    "calendar_features": (usage.calendar_features, usage.CALENDAR_FEATURES_SQL),
     "usage_quantiles": (usage.usage_quantiles, usage.USAGE_QUANTILES_SQL),
     "standardize_features": (usage.standardize_features, usage.STANDARDIZE_FEATURES_SQL),
     "quantile_spike_flags": (usage.quantile_spike_flags, usage.QUANTILE_SPIKE_FLAGS_SQL),

@@ -1,8 +1,8 @@
 """Removes passages that a corpus has already shown, line by line.
 
 Every text is cut into lines, at line breaks and at sentence ends (passages
-are often pasted into the middle of a physical line). The lines of the corpus
-form one long sequence of line ids, and a suffix array over it tells which
+are often pasted into the middle of a physical line; short sentences stay with
+the next one). The lines of the corpus form one long sequence of line ids, and a suffix array over it tells which
 runs of lines occur more than once:
 
 * Prefix doubling ranks every position by its first 1, 2, 4, ... lines. Each
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from demandkit.llm.common import document_key, stored
 
 MIN_WORDS = 25
-LINE_START = r"(?<=\n)(?=[^\n])|(?<=[.!?] )(?=\S)"
+# The first look back is cheap and fails for most characters.
+LINE_START = r"(?<=[\n ])(?=[^\n])(?:(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{24}..))"
 
 
 def split_lines(text: Column) -> Column:
@@ -32,13 +33,13 @@ def split_lines(text: Column) -> Column:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """One row per line: doc, pos, rank (the line's id) and words (its spaces plus one)."""
-    lines = docs.where(F.length("text") > 0).select(
-        document_key().alias("doc"), F.posexplode(split_lines(F.col("text"))).alias("pos", "line")
-    )
+    """One row per line: doc (a number), key (on first lines), pos, rank (the line's id) and words (its spaces plus one)."""
+    numbered = docs.where(F.length("text") > 0).select(F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text")
+    lines = numbered.select("doc", "key", F.posexplode(split_lines(F.col("text"))).alias("pos", "line"))
     line = F.trim(F.col("line"), F.lit(" \n\r\t"))
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return lines.select("doc", "pos", F.xxhash64(line).alias("rank"), (spaces + 1).alias("words"))
+    key = F.when(F.col("pos") == 0, F.col("key")).alias("key")
+    return lines.select("doc", key, "pos", F.xxhash64(line).alias("rank"), (spaces + 1).alias("words"))
 
 
 def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
@@ -47,7 +48,7 @@ def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     A repeated run lies within one stretch. ``before`` counts the stretch's words ahead of a line.
     """
     repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
-    rows = lines.join(repeated, "rank")
+    rows = lines.drop("key").join(repeated, "rank")
     in_doc = Window.partitionBy("doc").orderBy("pos")
     rows = rows.withColumn("stretch", F.col("pos") - F.row_number().over(in_doc))
     whole = Window.partitionBy("doc", "stretch")
@@ -92,9 +93,9 @@ def _shortest_blocks(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Blocks of lines with an earlier copy: doc, start, size (in lines)."""
-    lines = stored(_line_table(docs), "lines")
-    lines = stored(_repeated_stretches(lines, min_words), "repeated_lines")
+    """Blocks of lines with an earlier copy: doc (its key), start, size (in lines)."""
+    all_lines = stored(_line_table(docs), "lines")
+    lines = stored(_repeated_stretches(all_lines, min_words), "repeated_lines")
     ranks = lines.select("doc", "stretch", "pos", "rank")
     levels = [ranks.withColumn("level", F.lit(0))]
     while 2 ** len(levels) <= min_words:
@@ -111,9 +112,13 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     tail_ranks = by_level.select("doc", "level", F.col("pos").alias("tail_start"), F.col("rank").alias("tail"))
     named = blocks.withColumn("tail_start", tail).join(head_ranks, ["doc", "level", "start"]).join(tail_ranks, ["doc", "level", "tail_start"])
     named = stored(named.select("doc", "start", "size", "head", "tail"), "line_blocks")
-    place = F.struct("doc", "start")
+    # Document and line in one number, which sorts and compares faster than two.
+    place = F.col("doc") * 2**20 + F.col("start")
     intervals = named.groupBy("size", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return named.join(intervals, ["size", "head", "tail"]).where(place > F.col("first")).select("doc", "start", "size")
+    copies = named.join(intervals, ["size", "head", "tail"]).where(place > F.col("first"))
+    # Rows that repeat both id and text share a key. They all get the result of the first.
+    keys = all_lines.where("pos = 0").groupBy("key").agg(F.min("doc").alias("doc"))
+    return copies.join(keys, "doc").select(F.col("key").alias("doc"), "start", "size")
 
 
 def _kept_spans(blocks: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def fit_languages(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> LanguageMo
                 totals[lang] += np.bincount(trigrams(text)[0], minlength=BUCKETS)
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
+            if len(seen):
+                yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
 
     chance = F.create_map(*[F.lit(x) for pair in chances.items() for x in pair])[F.col("lang")]
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))

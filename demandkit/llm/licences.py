@@ -17,7 +17,7 @@ from demandkit.llm.common import document_key, stored
 
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n+"
 # Every known sentence holds one of these, so texts without them need no splitting.
-ANCHORS = ("licen", "permi", "redistribut", "warrant", "copyright", "free software", "public domain")
+ANCHORS = ("licen", "permi", "redistribut", "warrant", "copyright", "free software", "public domain", "cc by", "cc-by")
 
 # Sentences of the common notices, by id, as their licences word them.
 NOTICES = {

@@ -23,21 +23,22 @@ from pyspark.sql import functions as F
 from demandkit.llm.common import document_key, stored
 
 MIN_WORDS = 25
-# The first look back is cheap and fails for most characters.
-LINE_START = r"(?<=[\n ])(?=[^\n])(?:(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{24}..))"
+# A line starts after a line break, or after a sentence of at least 24 characters.
+BREAK = r"(?=[^\n])(?:(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{24}..))"
 
 
 def split_lines(text: Column) -> Column:
     """The lines of ``text`` with their separators; joined without a separator they are ``text`` again."""
-    return F.split(text, LINE_START)
+    return F.split(text, r"(?<=[\n ])" + BREAK)
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
     """One row per line: doc (a number), key (on first lines), pos, rank (the line's id) and words (its spaces plus one)."""
     numbered = docs.where(F.length("text") > 0).select(F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text")
-    lines = numbered.select("doc", "key", F.posexplode(split_lines(F.col("text"))).alias("pos", "line"))
+    # These are the lines of ``split_lines`` less their last separator, which is faster to find as a character.
+    lines = numbered.select("doc", "key", F.posexplode(F.split("text", r"[\n ]" + BREAK)).alias("pos", "line"))
     line = F.trim(F.col("line"), F.lit(" \n\r\t"))
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     key = F.when(F.col("pos") == 0, F.col("key")).alias("key")
     return lines.select("doc", key, "pos", F.xxhash64(line).alias("rank"), (spaces + 1).alias("words"))
 
@@ -48,7 +49,8 @@ def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     A repeated run lies within one stretch. ``before`` counts the stretch's words ahead of a line.
     """
     repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
-    rows = lines.drop("key").join(repeated, "rank")
+    # Here and below, the hinted side has few rows with distinct keys, so a hash table spares sorting the lines.
+    rows = lines.drop("key").join(repeated.hint("shuffle_hash"), "rank")
     in_doc = Window.partitionBy("doc").orderBy("pos")
     rows = rows.withColumn("stretch", F.col("pos") - F.row_number().over(in_doc))
     whole = Window.partitionBy("doc", "stretch")
@@ -64,13 +66,13 @@ def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
 def _double(ranks: DataFrame, width: int) -> DataFrame:
     """Ranks by the first ``2 * width`` lines from ranks by the first ``width``; unique prefixes drop out."""
     ahead = Window.partitionBy("doc", "stretch").orderBy("pos").rangeBetween(width, width)
-    pairs = ranks.withColumn("next", F.max("rank").over(ahead)).where(F.col("next").isNotNull())
+    pairs = stored(ranks.withColumn("next", F.max("rank").over(ahead)).where(F.col("next").isNotNull()), "line_pairs")
     prefixes = pairs.groupBy("rank", "next").count().where("count > 1").select("rank", "next")
     # Ids grow along a sorted table, so they order the prefixes as the sort did.
     ordered = stored(
         prefixes.orderBy("rank", "next").withColumn("new_rank", F.monotonically_increasing_id()), "line_prefixes"
     )
-    return pairs.join(ordered, ["rank", "next"]).select("doc", "stretch", "pos", F.col("new_rank").alias("rank"))
+    return pairs.join(ordered.hint("shuffle_hash"), ["rank", "next"]).select("doc", "stretch", "pos", F.col("new_rank").alias("rank"))
 
 
 def _shortest_blocks(lines: DataFrame, min_words: int) -> DataFrame:
@@ -115,7 +117,7 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # Document and line in one number, which sorts and compares faster than two.
     place = F.col("doc") * 2**20 + F.col("start")
     intervals = named.groupBy("size", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = named.join(intervals, ["size", "head", "tail"]).where(place > F.col("first"))
+    copies = named.join(intervals.hint("shuffle_hash"), ["size", "head", "tail"]).where(place > F.col("first"))
     # Rows that repeat both id and text share a key. They all get the result of the first.
     keys = all_lines.where("pos = 0").groupBy("key").agg(F.min("doc").alias("doc"))
     return copies.join(keys, "doc").select(F.col("key").alias("doc"), "start", "size")
@@ -138,8 +140,8 @@ def _kept_spans(blocks: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every later copy of a repeated run of lines cut from ``text``.
 
-    A run counts from ``min_words`` words, and its first copy, by doc_id and
-    position, stays. Text that repeats itself back to back keeps one period.
+    A run counts from ``min_words`` words, and its first copy in table order
+    stays. Text that repeats itself back to back keeps one period.
     All input columns stay; ``n_removed_lines`` is added (replaced if present).
     A text of which nothing is left becomes empty. Null and empty texts stay
     as they are, and rows that repeat both id and text count as one document.
@@ -147,7 +149,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     spans = _kept_spans(repeated_blocks(docs, min_words)).select(
         F.col("doc").alias("__doc"), F.col("gaps").alias("__gaps"), F.col("rest").alias("__rest"), F.col("n_removed").alias("__n_removed")
     )
-    rows = docs.withColumn("__doc", document_key()).join(spans, "__doc", "left")
+    rows = docs.withColumn("__doc", document_key()).join(spans.hint("shuffle_hash"), "__doc", "left")
     # The array is a column of its own, so a text is split once however many spans it keeps.
     rows = rows.withColumn("__lines", F.when(F.col("__rest").isNotNull(), split_lines(F.col("text"))))
     kept = F.transform("__gaps", lambda g: F.array_join(F.slice("__lines", g["from"] + 1, g["size"]), ""))

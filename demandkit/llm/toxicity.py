@@ -115,7 +115,8 @@ def _document_counts(rows: DataFrame, split) -> DataFrame:
             for text, toxic in zip(table["text"], table["toxic"]):
                 totals[int(toxic)].update(split(fold(text)))
             terms = list(totals[0].keys() | totals[1].keys())
-            yield pd.DataFrame({"term": terms, "toxic": [totals[1][t] for t in terms], "clean": [totals[0][t] for t in terms]})
+            if terms:
+                yield pd.DataFrame({"term": terms, "toxic": [totals[1][t] for t in terms], "clean": [totals[0][t] for t in terms]})
 
     counted = rows.mapInPandas(count, "term string, toxic bigint, clean bigint")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -127,7 +128,8 @@ def _context_counts(rows: DataFrame, machine: ahocorasick.Automaton) -> DataFram
     def look(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in tables:
             found = {pair for text in table["text"] for pair in _contexts(fold(text), machine)}
-            yield pd.DataFrame(list(found), columns=["term", "context"])
+            if found:
+                yield pd.DataFrame(list(found), columns=["term", "context"])
 
     found = rows.where("toxic = 1").select("text").mapInPandas(look, "term string, context string").distinct()
     return found.groupBy("term").agg(F.count("*").alias("contexts"))

@@ -14,7 +14,6 @@ from demandkit.functions.dates import (
     is_strict_date,
     month_end_flag,
     parse_date_lenient,
-    parse_date_strict,
     quarter_one_hot,
     weekday_monday0,
     weekend_flag,
@@ -35,7 +34,6 @@ __all__ = [
     "nan_to_null",
     "nan_to_null_all",
     "parse_date_lenient",
-    "parse_date_strict",
     "quarter_one_hot",
     "smoothed_ratio",
     "sum_optional",

@@ -28,17 +28,6 @@ def is_strict_date(c: Column | str, fmt: str = ISO_DATE) -> Column:
     return F.coalesce(parse_date_lenient(c, fmt).isNotNull(), F.lit(False))
 
 
-def parse_date_strict(c: Column | str, fmt: str = ISO_DATE) -> Column:
-    """Text to date that fails the query on bad text; null passes through."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(None).cast("date")).otherwise(
-        F.coalesce(
-            parse_date_lenient(c, fmt),
-            F.raise_error(F.concat(F.lit("unparseable date: "), c)).cast("date"),
-        )
-    )
-
-
 def weekday_monday0(d: Column | str) -> Column:
     """Day of week with Monday 0 and Sunday 6."""
     return F.weekday(_col(d))

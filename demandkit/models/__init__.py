@@ -7,15 +7,12 @@ series at a time.
 """
 
 from demandkit.models.arima import ArimaFit, fit_arima, forecast_arima
-from demandkit.models.boosting import BoostedTrees, fit_boosted_trees
 from demandkit.models.recurrent import LstmRegressor, fit_lstm
 
 __all__ = [
     "ArimaFit",
-    "BoostedTrees",
     "LstmRegressor",
     "fit_arima",
-    "fit_boosted_trees",
     "fit_lstm",
     "forecast_arima",
 ]

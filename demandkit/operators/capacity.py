@@ -57,16 +57,6 @@ def current_capacity(feed: DataFrame) -> DataFrame:
     return latest_versions(feed)
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into a current table; a row is replaced only by a greater one."""
-    return latest_versions(current.select(*CAPACITY_COLUMNS).unionByName(batch.select(*CAPACITY_COLUMNS)))
-
-
-def series_bounds(current: DataFrame) -> DataFrame:
-    """First and last current date of every series."""
-    return current.groupBy(*SERIES).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-
-
 def series_inventory(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """First and last day, observed and missing days, null requests and delivered versions per series."""
     current = latest_versions(feed) if current is None else current

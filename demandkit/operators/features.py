@@ -139,15 +139,14 @@ def feature_frame(clean: DataFrame, keys: Sequence[str] = USAGE_KEYS) -> DataFra
     return optional_features(out, w)
 
 
-def feature_table(clean: DataFrame, keys: Sequence[str] = USAGE_KEYS, keep_keys: bool = False) -> DataFrame:
-    """The model-ready table: unscaled target, then 37 standardised numeric features.
+def complete_features(clean: DataFrame, keys: Sequence[str] = USAGE_KEYS) -> DataFrame:
+    """The target, then the 37 numeric features, unscaled, of the rows that have them all."""
+    return drop_incomplete(select_numeric(feature_frame(clean, keys), TARGET, exclude=("index", "tenant_id")))
 
-    Identifiers (the series keys and the date) are dropped unless ``keep_keys``.
+
+def standardized_features(complete: DataFrame) -> DataFrame:
+    """The model-ready table: the target as it is and every feature standardised.
+
+    ``complete`` is read twice, for the statistics and for the rows, so it should be a stored table.
     """
-    frame = feature_frame(clean, keys)
-    numeric = select_numeric(frame, TARGET, exclude=("index", "tenant_id"))
-    if keep_keys:
-        numeric = frame.select(*keys, "date", *numeric.columns)
-    complete = drop_incomplete(numeric, numeric.columns)
-    features = [c for c in numeric.columns if c not in (TARGET, *keys, "date")]
-    return stats.standardize(complete, features)
+    return stats.standardize(complete, [c for c in complete.columns if c != TARGET])

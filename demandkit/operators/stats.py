@@ -2,8 +2,7 @@
 
 Moments, correlations and regressions are single aggregates with map-side
 partial aggregation, so a scan of any size shuffles only a handful of partial
-states. Exact quantiles come from one distributed sort and a lookup of the
-ranks they need. Statistics applied back to fact rows are a handful of
+states. Exact quantiles come from one distributed sort of the distinct values. Statistics applied back to fact rows are a handful of
 values, used as literals.
 """
 
@@ -14,104 +13,47 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.operators.ordered import with_global_index
+from demandkit.session import ensure_checkpoint_dir
 
 
-# Measures with at most this many distinct values use Spark's exact percentile
-# aggregate, whose buffer holds one entry per distinct value; others are sorted.
-MAX_DISTINCT_IN_BUFFER = 1_000_000
-
-
-def quantile_table(
-    df: DataFrame, specs: Mapping[str, tuple[Column, Sequence[float]]], max_distinct: int = MAX_DISTINCT_IN_BUFFER
-) -> DataFrame:
+def quantile_table(df: DataFrame, specs: Mapping[str, tuple[Column, Sequence[float]]]) -> DataFrame:
     """Exact quantiles, linearly interpolated at 0-based position q(n - 1) of the sorted non-null values.
 
     ``specs`` maps a measure name to (expression, quantiles). One row per
     (measure, q): measure, q, n (non-null values) and value (null when n = 0).
 
-    A sketch first estimates each measure's distinct values (one aggregate).
-    Measures safely under ``max_distinct`` are answered by the percentile
-    aggregate, whose partial buffers are bounded by that count; the rest go
-    through one distributed sort (:func:`_sorted_quantiles`), so no buffer
-    grows with the table.
+    Rows are first reduced to counts per distinct value, so a value that most
+    rows share costs no more than any other. The distinct values are sorted
+    once, over all tasks, and running totals of their counts tell which of
+    them holds each wanted position.
     """
-    names = list(specs)
+    spark = df.sparkSession
     values = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("measure"), specs[n][0].cast("double").alias("v")) for n in names])
-        ).alias("r")
+        F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), specs[n][0].cast("double").alias("v")) for n in specs])).alias("r")
     ).select("r.*")
-    values = values.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    estimate = one_row(
-        df.agg(*[F.approx_count_distinct(specs[n][0], 0.05).alias(n) for n in names])
-    )
-    small = [n for n in names if estimate[n] <= max_distinct // 2]
-    large = [n for n in names if n not in small]
-    parts = []
-    if small:
-        aggs = []
-        for n in small:
-            v = F.when(F.col("measure") == n, F.col("v"))
-            aggs += [F.count(v).alias(f"n__{n}"), F.percentile(v, [float(q) for q in specs[n][1]]).alias(f"p__{n}")]
-        wide = values.where(F.col("measure").isin(small)).agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(n).alias("measure"),
-                F.lit(float(q)).alias("q"),
-                F.col(f"n__{n}").cast("bigint").alias("n"),
-                F.col(f"p__{n}")[i].cast("double").alias("value"),
-            )
-            for n in small
-            for i, q in enumerate(specs[n][1])
-        ]
-        parts.append(wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    if large:
-        parts.append(_sorted_quantiles(values.where(F.col("measure").isin(large)), {n: specs[n][1] for n in large}))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _sorted_quantiles(values: DataFrame, specs: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Quantiles of long ``values`` (measure, v) from a distributed sort.
-
-    The values of all measures are sorted once together (a range-partitioned
-    sort, spread over every task) and numbered; each wanted quantile then
-    reads the one or two values at its positions through a join with a table
-    of at most two rows per (measure, q). No task or aggregation buffer ever
-    holds more than its share of the sorted values, however many distinct
-    values a measure has.
-    """
-    spark = values.sparkSession
-    names = list(specs)
-    indexed = with_global_index(values, [F.col("measure").asc(), F.col("v").asc()], "pos")
-    spans = indexed.groupBy("measure").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame(
-        [(n, float(q)) for n in names for q in specs[n]], "measure string, q double"
-    )
-    wanted = grid.join(spans, "measure", "left").select(
-        "measure", "q", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "start",
-        (F.col("q") * (F.col("n") - 1)).alias("at"),
-    )
-    lo = F.floor("at").cast("bigint")
-    hi = F.ceil("at").cast("bigint")
-    positions = wanted.where(F.col("n") > 0).select(
-        "measure", "q", (F.col("at") - lo).alias("frac"),
-        F.explode(F.array(F.struct(F.lit(0).alias("side"), (F.col("start") + lo).alias("pos")),
-                          F.struct(F.lit(1).alias("side"), (F.col("start") + hi).alias("pos")))).alias("p"),
-    ).select("measure", "q", "frac", "p.side", "p.pos")
-    # At most two rows per wanted quantile: a bounded table, broadcast to the sorted values.
-    picked = indexed.join(F.broadcast(positions), ["measure", "pos"]).groupBy("measure", "q").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v_hi"),
-        F.first("frac").alias("frac"),
-    )
-    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
-    return wanted.join(picked, ["measure", "q"], "left").select(
-        "measure", "q", "n", F.when(F.col("n") > 0, value).cast("double").alias("value")
+    counts = values.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("measure", "v").agg(F.count(F.lit(1)).alias("copies"))
+    ensure_checkpoint_dir(spark)
+    # Checkpointed so that the totals per partition and the rows come from one sort.
+    ordered = counts.orderBy("measure", "v").withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("measure").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("measure", "part").agg(F.sum("copies").alias("total"))
+    parts = parts.select("measure", "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("measure", "part").orderBy("v")
+    # One row per measure and partition.
+    placed = ordered.join(F.broadcast(parts), ["measure", "part"]).withColumn("end", F.col("offset") + F.sum("copies").over(inside))
+
+    grid = spark.createDataFrame([(n, float(q)) for n in specs for q in specs[n][1]], "measure string, q double")
+    sizes = ordered.groupBy("measure").agg(F.sum("copies").alias("n"))
+    wanted = grid.join(sizes, "measure", "left").select("measure", "q", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    at = F.col("q") * (F.col("n") - 1)
+    wanted = wanted.withColumns({"low": F.floor(at), "high": F.ceil(at), "fraction": at - F.floor(at)})
+    # One row per wanted quantile, so it is broadcast.
+    holds = lambda position: (F.col(position) >= F.col("end") - F.col("copies")) & (F.col(position) < F.col("end"))
+    picked = placed.join(F.broadcast(wanted), "measure").where(holds("low") | holds("high")).groupBy("measure", "q", "fraction").agg(
+        F.max(F.when(holds("low"), F.col("v"))).alias("v_low"), F.max(F.when(holds("high"), F.col("v"))).alias("v_high")
     )
+    value = F.col("v_low") + (F.col("v_high") - F.col("v_low")) * F.col("fraction")
+    return wanted.select("measure", "q", "n").join(picked.select("measure", "q", value.alias("value")), ["measure", "q"], "left")
 
 
 def exact_quantiles(df: DataFrame, measures: Mapping[str, Column], qs: Sequence[float]) -> DataFrame:

@@ -83,7 +83,7 @@ def delivery_report(samples: DataFrame, late_hours: int = 1, drop_days: int = DA
     per_sample = samples.groupBy("region", utc_day("sample_ts").alias("date"), "sample_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("received_ts").alias("first_received"),
-        F.min("sample_ts").alias("sample_ts"),
+        F.min_by("sample_ts", F.struct("received_ts", "sample_ts")).alias("sample_ts"),
     )
     first = F.unix_micros("first_received")
     late = first - F.unix_micros("sample_ts") > F.lit(late_hours * MICROS_PER_HOUR)

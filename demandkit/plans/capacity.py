@@ -3,15 +3,16 @@ the design table and its folds, naive backtests and capacity reports."""
 
 from __future__ import annotations
 
-import json
-import os
+import uuid
+from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators import capacity as CP
 from demandkit.operators import scoring as SC
-from demandkit.plans.common import broadcast_if_small, capacity_feed, current, log, write_table
+from demandkit.plans.common import capacity_feed, current, log, write_table
 from demandkit.plans.sql import CURRENT_CAPACITY_CTE
 from demandkit.session import job_dir
 from demandkit.sources import read_table
@@ -32,20 +33,19 @@ def capacity_latest_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(current(spark, sf_dir), spark, "capacity_latest_merge", "capacity_current")
 
 
-def _batch_index(ingested: str, origin_micros: int, length_micros: int):
-    return F.floor((F.unix_micros(ingested) - F.lit(origin_micros)) / F.lit(length_micros)).cast("bigint")
+COMMIT_SCHEMA = "commit bigint, applied timestamp, parts map<string,string>"
 
 
-def _last_commit(commits: str) -> dict | None:
-    done = sorted(int(f.split(".")[0]) for f in os.listdir(commits) if f.endswith(".json"))
-    if not done:
-        return None
-    with open(os.path.join(commits, f"{done[-1]}.json")) as fh:
-        return json.load(fh)
-
-
-def _part_path(versions: str, batch: int, part: str) -> str:
-    return os.path.join(versions, str(batch), f"__part={part}")
+def _last_commit(spark: SparkSession, commits: str) -> tuple[int, datetime | None, dict[str, str]]:
+    """Number, progress and current parts of the last whole commit; a half-written one is not visible."""
+    try:
+        commits_read = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(commits)
+        last = commits_read.orderBy(F.desc("commit")).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return (last["commit"], last["applied"], dict(last["parts"])) if last else (-1, None, {})
 
 
 def incremental_merge(
@@ -59,53 +59,54 @@ def incremental_merge(
     """Upsert ``feed`` into a current table in ``ingested_at`` batches of ``batch_days``.
 
     The current table is split into parts by ``grain`` of ``date`` (a month by
-    default). A batch rewrites only the parts its rows fall in: each such part
-    is read, upserted with the batch (a row replaced only by a greater
-    version) and written as a new version under the batch's folder, and then
-    a commit file names, for every part, the batch whose version is current.
-    Older versions are left in place, so a batch stopped at any point is simply
-    redone: its folder is overwritten and the upsert is idempotent. A run
-    resumes after the last commit. ``stop_after`` ends the run after that many
-    batches (to exercise a restart). Returns the current table.
+    default). A batch rewrites only the parts its rows fall in, as new
+    versions in a folder of its own. Then a commit, one row written by Spark,
+    names the folder of every part and the latest ``ingested_at`` applied.
+
+    A run starts at that time, whatever batch length earlier runs had, and
+    applies deliveries of that very moment again, as some may have come since.
+    The upsert is idempotent (a row is replaced only by a greater version), so
+    a batch that stopped at any point is simply done again. Deliveries are
+    expected not to be older than those already applied. ``stop_after`` ends
+    the run after that many batches. Returns the current table.
     """
-    day = 86_400_000_000
-    length = batch_days * day
-    commits = os.path.join(state_dir, "commits")
-    versions = os.path.join(state_dir, "versions")
-    os.makedirs(commits, exist_ok=True)
-    state = _last_commit(commits) or {"batch": -1, "parts": {}}
-    parts: dict[str, int] = dict(state["parts"])
-    tagged = feed.select(*CP.CAPACITY_COLUMNS).withColumns(
-        {"__batch": _batch_index("ingested_at", 0, length), "__part": F.trunc("date", grain).cast("string")}
-    )
-    # One row per (batch, part): bounded by the calendar span, not by the feed size.
-    pending: dict[int, list[str]] = {}
-    for r in tagged.where(F.col("__batch") > F.lit(state["batch"])).select("__batch", "__part").distinct().collect():
-        pending.setdefault(r["__batch"], []).append(r["__part"])
-    for i, batch in enumerate(sorted(pending)):
-        if stop_after is not None and i >= stop_after:
+    commits, versions = f"{state_dir}/commits", f"{state_dir}/versions"
+    number, applied, parts = _last_commit(spark, commits)
+    feed = feed.select(*CP.CAPACITY_COLUMNS)
+    part = F.trunc("date", grain).cast("string")
+    ingested = F.col("ingested_at")
+    pending = feed if applied is None else feed.where(ingested >= F.lit(applied))
+    done = 0
+    while stop_after is None or done < stop_after:
+        start = pending.agg(F.min("ingested_at")).first()[0]
+        if start is None:
             break
-        touched = sorted(pending[batch])
-        rows = tagged.where(F.col("__batch") == batch).drop("__batch")
-        old = [_part_path(versions, parts[p], p) for p in touched if p in parts]
-        if old:
-            current = spark.read.schema(rows.drop("__part").schema).parquet(*old)
-            rows = current.withColumn("__part", F.trunc("date", grain).cast("string")).unionByName(rows)
-        merged = CP.latest_versions(rows.drop("__part")).withColumn("__part", F.trunc("date", grain).cast("string"))
-        merged.write.mode("overwrite").partitionBy("__part").parquet(os.path.join(versions, str(batch)))
-        parts.update({p: batch for p in touched})
-        with open(os.path.join(commits, f"{batch}.json"), "w") as fh:
-            json.dump({"batch": batch, "batch_days": batch_days, "grain": grain, "parts": parts}, fh)
-        log.info("capacity merge: committed batch %d (%d parts)", batch, len(touched))
+        # A plain range on the delivery time, so that files and row groups outside it are skipped.
+        batch = feed.where((ingested >= F.lit(start)) & (ingested < F.lit(start + timedelta(days=batch_days))))
+        # One row per part: bounded by the calendar span, not by the feed size.
+        touched = batch.groupBy(part.alias("part")).agg(F.max("ingested_at").alias("last")).collect()
+        old = [f"{parts[r['part']]}/__part={r['part']}" for r in touched if r["part"] in parts]
+        rows = spark.read.schema(feed.schema).parquet(*old).unionByName(batch) if old else batch
+        folder = f"{versions}/{uuid.uuid4().hex}"
+        CP.latest_versions(rows).withColumn("__part", part).write.partitionBy("__part").parquet(folder)
+        number, applied = number + 1, max(r["last"] for r in touched)
+        parts |= {r["part"]: folder for r in touched}
+        spark.createDataFrame([(number, applied, parts)], COMMIT_SCHEMA).coalesce(1).write.parquet(f"{commits}/{uuid.uuid4().hex}")
+        log.info("capacity merge: commit %d (%d parts)", number, len(touched))
+        pending = feed.where(ingested > F.lit(applied))
+        done += 1
+    schema = CP.latest_versions(feed).schema
     if not parts:
-        return spark.createDataFrame([], CP.latest_versions(feed).schema)
-    schema = CP.latest_versions(feed.select(*CP.CAPACITY_COLUMNS)).schema
-    return spark.read.schema(schema).parquet(*[_part_path(versions, b, p) for p, b in sorted(parts.items())])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/__part={p}" for p, folder in sorted(parts.items())])
 
 
-def capacity_incremental_merge(spark: SparkSession, sf_dir: str, batch_days: int = 30) -> DataFrame:
-    """Apply the feed in ``ingested_at`` batches with durable progress; returns the final table."""
-    state = job_dir(spark, "capacity_incremental_merge")
+def capacity_incremental_merge(spark: SparkSession, sf_dir: str, batch_days: int = 30, state_dir: str | None = None) -> DataFrame:
+    """Apply the feed in ``ingested_at`` batches; returns the final table.
+
+    With the same ``state_dir`` a later run resumes after the last commit; by default it starts anew.
+    """
+    state = state_dir or job_dir(spark, "capacity_incremental_merge")
     return incremental_merge(spark, capacity_feed(spark, sf_dir), state, batch_days)
 
 
@@ -179,7 +180,7 @@ def region_capacity_headroom(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("active_instances").cast("bigint").alias("instances"),
         F.count(F.lit(1)).alias("series"),
     )
-    regions = broadcast_if_small(read_table(spark, sf_dir, "cloud_regions").select("region", "geo", "capacity_units"))
+    regions = read_table(spark, sf_dir, "cloud_regions").select("region", "geo", "capacity_units")
     return daily.join(regions, "region", "left").select(
         "region",
         "date",
@@ -207,7 +208,7 @@ def tier_cost_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    tiers = broadcast_if_small(read_table(spark, sf_dir, "service_tiers").select("service_tier", "hourly_price_usd"))
+    tiers = read_table(spark, sf_dir, "service_tiers").select("service_tier", "hourly_price_usd")
     priced = per_tier.join(tiers, "service_tier", "left")
     known = F.col("hourly_price_usd").isNotNull()
     return priced.groupBy("tenant_id", "month").agg(

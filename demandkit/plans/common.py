@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandkit.operators.capacity import current_capacity
 from demandkit.operators.cleaning import clean_usage, clean_usage_feed
@@ -45,21 +44,8 @@ def write_table(df: DataFrame, spark: SparkSession, job: str, name: str, partiti
     recomputes from the table rather than from the raw feed.
     """
     path = f"{job_dir(spark, job)}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast only after a count shows it has at most ``max_rows`` rows.
-
-    Beyond the bound the plan keeps a shuffled join, so a dimension table that
-    grows never exhausts executor memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.info("not broadcasting a side of more than %d rows", max_rows)
-    return df

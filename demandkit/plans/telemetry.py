@@ -10,8 +10,9 @@ from demandkit.sources import read_table
 from demandkit.streaming import samples as S
 
 
-def _paths(spark: SparkSession, job: str) -> S.StreamPaths:
-    base = job_dir(spark, job)
+def _paths(spark: SparkSession, job: str, state_dir: str | None) -> S.StreamPaths:
+    """Where the stream keeps its progress. With the same ``state_dir`` a later run resumes; by default it starts anew."""
+    base = state_dir or job_dir(spark, job)
     return S.StreamPaths(checkpoint=f"{base}/checkpoint", changelog=f"{base}/changelog")
 
 
@@ -25,22 +26,22 @@ def late_sample_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return T.delivery_report(read_table(spark, sf_dir, "usage_samples"))
 
 
-def samples_dedup_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def samples_dedup_stream(spark: SparkSession, sf_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the samples into one row per sample_id, its first delivery."""
-    return S.dedup_samples(spark, table_path(sf_dir, "usage_samples"), _paths(spark, "samples_dedup_stream"))
+    return S.dedup_samples(spark, table_path(sf_dir, "usage_samples"), _paths(spark, "samples_dedup_stream", state_dir))
 
 
-def samples_daily_stream(spark: SparkSession, sf_dir: str, lateness_days: int = 2) -> DataFrame:
+def samples_daily_stream(spark: SparkSession, sf_dir: str, lateness_days: int = 2, state_dir: str | None = None) -> DataFrame:
     """Stream the samples into daily usage per series within a two-day lateness."""
     return S.daily_samples(
-        spark, table_path(sf_dir, "usage_samples"), _paths(spark, "samples_daily_stream"), lateness_days
+        spark, table_path(sf_dir, "usage_samples"), _paths(spark, "samples_daily_stream", state_dir), lateness_days
     )
 
 
-def hourly_utilization_stream(spark: SparkSession, sf_dir: str, lateness_hours: int = 1) -> DataFrame:
+def hourly_utilization_stream(spark: SparkSession, sf_dir: str, lateness_hours: int = 1, state_dir: str | None = None) -> DataFrame:
     """Stream the samples into hourly per-region utilisation within a one-hour lateness."""
     return S.hourly_samples(
-        spark, table_path(sf_dir, "usage_samples"), _paths(spark, "hourly_utilization_stream"), lateness_hours
+        spark, table_path(sf_dir, "usage_samples"), _paths(spark, "hourly_utilization_stream", state_dir), lateness_hours
     )
 
 

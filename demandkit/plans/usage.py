@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions import calendar_parts
@@ -13,7 +13,7 @@ from demandkit.operators import stats as S
 from demandkit.operators.ordered import whole_table_features, with_global_index
 from demandkit.operators.profile import table_profile as profile_table
 from demandkit.operators.windows import growth_rate, lag_column, lagged_mean, rolling_mean, rolling_std
-from demandkit.plans.common import clean, cleaned_usage, log, usage_raw, write_table
+from demandkit.plans.common import clean, cleaned_usage, usage_raw, write_table
 from demandkit.plans.sql import CLEAN_USAGE_CTE, USAGE_SERIES_WINDOW
 from demandkit.session import job_dir
 from demandkit.sources import SCHEMAS, csv_scan, csv_sink
@@ -30,12 +30,18 @@ def _indexed(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, object]:
 
 
 def clean_usage_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Deduplicate the raw feed, parse dates leniently, write the cleaned table."""
-    raw = usage_raw(spark, sf_dir)
-    out = write_table(C.clean_usage_feed(raw), spark, "clean_usage_feed", "usage_clean")
-    counts = raw.agg(F.count(F.lit(1))).first()[0], out.count()
-    log.info("clean_usage_feed: rows read %d, rows kept %d", *counts)
-    return out
+    """Deduplicate the raw feed, parse dates leniently, write the cleaned table.
+
+    The folder of the table also gets ``row_counts``, one row with the rows read and kept.
+    Both are counted while the table is written.
+    """
+    read, kept = Observation(), Observation()
+    folder = job_dir(spark, "clean_usage_feed")
+    raw = usage_raw(spark, sf_dir).observe(read, F.count(F.lit(1)).alias("rows"))
+    C.clean_usage_feed(raw).observe(kept, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/usage_clean")
+    counts = [(read.get["rows"], kept.get["rows"])]
+    spark.createDataFrame(counts, "rows_read bigint, rows_kept bigint").write.parquet(f"{folder}/row_counts")
+    return spark.read.parquet(f"{folder}/usage_clean")
 
 
 def complete_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,15 +190,26 @@ def optional_feature_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FE.optional_features(df, w)
 
 
+def _complete_features(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
+    """The unscaled features, written once, so that what reads them does not derive them again."""
+    cleaned = write_table(clean(spark, sf_dir), spark, job, "usage_clean")
+    return write_table(FE.complete_features(cleaned), spark, job, "complete_features")
+
+
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 38-column model-ready feature table, written as parquet.
+    """The 38-column model-ready feature table, written as parquet."""
+    complete = _complete_features(spark, sf_dir, "build_feature_table")
+    return write_table(FE.standardized_features(complete), spark, "build_feature_table", "model_ready_features")
+
+
+def feature_driver_ranking(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` of the 37 model features that correlate most with demand, in absolute value.
 
-    Clean usage is written once first: the quantile thresholds, the scaler
-    statistics and the final table each read it, instead of each repeating
-    the deduplication shuffle over the raw feed.
+    Also writes the standardised table, which has the same correlations.
     """
-    cleaned = write_table(clean(spark, sf_dir), spark, "build_feature_table", "usage_clean")
-    return write_table(FE.feature_table(cleaned), spark, "build_feature_table", "model_ready_features")
+    complete = _complete_features(spark, sf_dir, "feature_driver_ranking")
+    write_table(FE.standardized_features(complete), spark, "feature_driver_ranking", "model_ready_features")
+    return S.top_correlations(complete, "demand_units", [c for c in complete.columns if c != "demand_units"], k)
 
 
 def _quantile_measures(df: DataFrame) -> dict:

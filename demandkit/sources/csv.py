@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Options that keep nulls, empty strings, white space and Unicode text exact
-# through a write and a read with the same schema.
+# through a write and a read with the same schema. A null is written as \N.
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "quoteAll": "true",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -24,8 +25,11 @@ _CSV_OPTIONS = {
 
 
 def csv_sink(df: DataFrame, path: str) -> str:
-    """Overwrite the CSV folder ``path`` with ``df``: a header line, no index column."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the new CSV folder ``path``: a header line, no index column.
+
+    Text that starts with a backslash gets another one, so that it is never read as a null.
+    """
+    writer = df.withColumns(_texts(df.schema, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))).write
     for key, value in _CSV_OPTIONS.items():
         if key not in ("mode", "multiLine"):
             writer = writer.option(key, value)
@@ -42,4 +46,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns(_texts(df.schema, lambda c: F.when(c.startswith("\\"), F.substring(c, F.lit(2), F.length(c))).otherwise(c)))
+
+
+def _texts(schema: StructType, change: Callable[[Column], Column]) -> dict[str, Column]:
+    return {f.name: change(F.col(f.name)) for f in schema if isinstance(f.dataType, StringType)}

@@ -1,18 +1,15 @@
 """Telemetry streams: first deliveries kept in checkpointed state, written as a changelog.
 
-Each stream is a stateful aggregate: per ``sample_id`` the state holds the
-smallest delivery seen so far, as a ``min`` of a struct led by
+All streams share one stateful aggregate: per ``sample_id`` the state holds
+the smallest delivery seen so far, as a ``min`` of a struct led by
 ``received_ts``. In update mode every micro-batch emits the ids whose first
-delivery changed; ``foreachBatch`` writes them to a folder named by the batch
-id, overwriting it, so a batch replayed after a failure replaces its own
-output and never counts twice. The resolved table takes, per id, the minimum
-over the changelog, which equals the state after the whole stream whatever
-the batch boundaries or restarts.
-
-Where a lateness rule bounds which deliveries count, the rule filters rows
-before the state, and a watermark on ``sample_ts`` (longer than the rule)
-lets the state of finished days be dropped. The sample dedup stream has no
-lateness limit, so its state keeps every id.
+delivery changed, and ``foreachBatch`` appends them to the changelog. The
+resolved table takes, per id, the minimum over the changelog. A batch replayed
+after a failure adds rows that are already there, so it changes nothing.
+
+Lateness is judged afterwards, on each sample's first delivery. A filter or a
+watermark ahead of the state would depend on the order of files and could let
+a later delivery count instead. So the state keeps every id, on local disk.
 """
 
 from __future__ import annotations
@@ -20,13 +17,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.functions import nan_to_null
 from demandkit.operators.telemetry import (
-    SAMPLE_COLUMNS,
     daily_usage,
+    first_deliveries,
     hourly_utilization,
     within_day_lateness,
     within_hour_lateness,
@@ -47,35 +43,25 @@ DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBac
 ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def sample_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """``usage_samples`` files under ``source`` (a folder, a file or a glob) read as a stream."""
-    reader = spark.readStream.schema(SCHEMAS["usage_samples"]).option("maxFilesPerTrigger", max_files_per_trigger)
+def sample_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``usage_samples`` files under ``source`` (a folder, a file or a glob) read as a stream.
+
+    A micro-batch takes all new files, or at most ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.schema(SCHEMAS["usage_samples"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(source):
         # A file stream reads folders or patterns; a single file becomes a one-file pattern.
         source = source[:-1] + "[" + source[-1] + "]"
     return reader.parquet(source)
 
 
-def first_delivery_state(stream: DataFrame, keep: Column | None = None, watermark: str | None = None) -> DataFrame:
-    """The stateful aggregate: per ``sample_id`` the smallest delivery that passes ``keep``."""
-    rest = [c for c in SAMPLE_COLUMNS if c not in ("sample_id", "received_ts")]
-    rows = stream.withColumn("cpu_pct", nan_to_null("cpu_pct"))
-    if keep is not None:
-        rows = rows.where(keep)
-    keys = ["sample_id"]
-    if watermark is not None:
-        # Redeliveries repeat sample_ts, so it can join the key and let the state expire.
-        rows = rows.withWatermark("sample_ts", watermark)
-        keys.append("sample_ts")
-    agg = rows.groupBy(*keys).agg(F.min(F.struct("received_ts", *rest)).alias("v"))
-    return agg.select("sample_id", *[F.col(f"v.{c}").alias(c) for c in SAMPLE_COLUMNS[1:]])
-
-
 def run_changelog(state: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Run ``state`` in update mode, each micro-batch overwriting ``changelog/batch_id=N``."""
+    """Run ``state`` in update mode, appending each micro-batch to the changelog."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.changelog}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(paths.changelog)
 
     spark = state.sparkSession
     # Keep per-sample state on local disk rather than in executor memory, unless a provider is configured.
@@ -96,37 +82,24 @@ def run_changelog(state: DataFrame, paths: StreamPaths, available_now: bool = Tr
 
 def resolve_changelog(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Per ``sample_id`` the smallest delivery in the changelog: the stream's final state."""
-    log = spark.read.schema(SCHEMAS["usage_samples"]).parquet(paths.changelog)
-    rest = [c for c in SAMPLE_COLUMNS if c not in ("sample_id", "received_ts")]
-    best = log.groupBy("sample_id").agg(F.min(F.struct("received_ts", *rest)).alias("v"))
-    return best.select("sample_id", *[F.col(f"v.{c}").alias(c) for c in SAMPLE_COLUMNS[1:]])
+    return first_deliveries(spark.read.schema(SCHEMAS["usage_samples"]).parquet(paths.changelog))
 
 
-def dedup_samples(spark: SparkSession, source: str, paths: StreamPaths, max_files_per_trigger: int = 1) -> DataFrame:
+def dedup_samples(spark: SparkSession, source: str, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` into one row per ``sample_id``, its first delivery, with no lateness limit."""
-    run_changelog(first_delivery_state(sample_stream(spark, source, max_files_per_trigger)), paths)
+    run_changelog(first_deliveries(sample_stream(spark, source, max_files_per_trigger)), paths)
     return resolve_changelog(spark, paths)
 
 
 def daily_samples(
-    spark: SparkSession, source: str, paths: StreamPaths, lateness_days: int = 2, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, paths: StreamPaths, lateness_days: int = 2, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ``source`` into daily usage per series, counting first deliveries within the lateness."""
-    keep = within_day_lateness(lateness_days)
-    state = first_delivery_state(
-        sample_stream(spark, source, max_files_per_trigger), keep, watermark=f"{lateness_days + 2} days"
-    )
-    run_changelog(state, paths)
-    return daily_usage(resolve_changelog(spark, paths))
+    """Stream ``source`` into daily usage per series, counting samples first delivered within the lateness."""
+    return daily_usage(dedup_samples(spark, source, paths, max_files_per_trigger).where(within_day_lateness(lateness_days)))
 
 
 def hourly_samples(
-    spark: SparkSession, source: str, paths: StreamPaths, lateness_hours: int = 1, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, paths: StreamPaths, lateness_hours: int = 1, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream ``source`` into hourly per-region utilisation with the allowed lateness."""
-    keep = within_hour_lateness(lateness_hours)
-    state = first_delivery_state(
-        sample_stream(spark, source, max_files_per_trigger), keep, watermark=f"{lateness_hours + 24} hours"
-    )
-    run_changelog(state, paths)
-    return hourly_utilization(resolve_changelog(spark, paths))
+    return hourly_utilization(dedup_samples(spark, source, paths, max_files_per_trigger).where(within_hour_lateness(lateness_hours)))

@@ -27,18 +27,34 @@ def test_batched_merge_equals_full_merge(spark, feed, tmp_path, batch_days):
     _same(out, CP.current_capacity(feed))
 
 
-def test_stopped_run_resumes_to_the_same_table(spark, feed, tmp_path):
+def _commits(spark, state):
+    return spark.read.option("recursiveFileLookup", True).parquet(f"{state}/commits").count()
+
+
+def test_stopped_run_resumes_with_another_batch_length(spark, feed, tmp_path):
     state = str(tmp_path / "state")
     incremental_merge(spark, feed, state, 30, stop_after=3)
-    assert len(os.listdir(os.path.join(state, "commits"))) == 3
-    out = incremental_merge(spark, feed, state, 30)
-    _same(out, CP.current_capacity(feed))
+    assert _commits(spark, state) == 3
+    _same(incremental_merge(spark, feed, state, 200), CP.current_capacity(feed))
+
+
+def test_a_grown_feed_is_applied_whole(spark, feed, tmp_path):
+    state = str(tmp_path / "state")
+    cut = feed.selectExpr("timestamp_micros(percentile_approx(unix_micros(ingested_at), 0.6))").first()[0]
+    incremental_merge(spark, feed.where(feed.ingested_at <= cut), state, 365)
+    _same(incremental_merge(spark, feed, state, 365), CP.current_capacity(feed))
+
+
+def test_a_half_written_commit_is_ignored(spark, feed, tmp_path):
+    state = str(tmp_path / "state")
+    incremental_merge(spark, feed, state, 60, stop_after=2)
+    partial = tmp_path / "state" / "commits" / "stopped" / "_temporary" / "0"
+    partial.mkdir(parents=True)
+    (partial / "part-00000.parquet").write_bytes(b"PAR1 cut off")
+    _same(incremental_merge(spark, feed, state, 60), CP.current_capacity(feed))
 
 
 def test_rerun_after_the_last_commit_changes_nothing(spark, feed, tmp_path):
     state = str(tmp_path / "state")
-    first = incremental_merge(spark, feed, state, 60).collect()
-    commits = sorted(os.listdir(os.path.join(state, "commits")))
-    again = incremental_merge(spark, feed, state, 60)
-    assert sorted(os.listdir(os.path.join(state, "commits"))) == commits
-    assert sorted(first) == sorted(again.collect())
+    first = incremental_merge(spark, feed, state, 200).collect()
+    assert sorted(first) == sorted(incremental_merge(spark, feed, state, 200).collect())

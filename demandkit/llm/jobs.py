@@ -40,8 +40,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document: doc_id, held_out, score, predicted. A quarter of the labels is held out from training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_id_fold(4) == 2, F.lit(False))
-    labels = read_table(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    lexicon = toxicity.fit_lexicon(docs.where(_id_fold(4) != 2).join(labels, "doc_id"))
+    labels = toxicity.sample_labels(read_table(spark, tables_dir, "labels").where(_id_fold(4) != 2))
+    lexicon = toxicity.fit_lexicon(docs.join(F.broadcast(labels), "doc_id"))
     return toxicity.score_toxicity(docs.withColumn("held_out", held_out), lexicon).drop("text")
 
 

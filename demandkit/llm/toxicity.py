@@ -20,8 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.llm.common import stored
+
 THRESHOLD = 0.3
-# The lexicon is learned from about this many labelled texts of either kind, and holds at most so many entries.
+# Labelled texts of either kind to learn from, and the most entries of a lexicon.
 TRAIN_DOCS = 10_000
 MAX_ENTRIES = 5_000
 # An entry weighs its log odds less CAUTION standard errors, and counts if that is at least MIN_ODDS.
@@ -135,18 +137,29 @@ def _context_counts(rows: DataFrame, machine: ahocorasick.Automaton) -> DataFram
     return found.groupBy("term").agg(F.count("*").alias("contexts"))
 
 
-def fit_lexicon(labelled: DataFrame, max_docs: int = TRAIN_DOCS, max_entries: int = MAX_ENTRIES) -> Lexicon:
+def sample_labels(labels: DataFrame, max_docs: int = TRAIN_DOCS) -> DataFrame:
+    """About ``max_docs`` rows of each label of ``labels`` (doc_id, toxic), chosen by a hash of the id.
+
+    The sample is small whatever the number of labels, so it can be broadcast to the texts.
+    """
+    rows = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    chance = F.when(F.col("toxic") == 1, min(1.0, max_docs / sizes.get(1, 1))).otherwise(min(1.0, max_docs / sizes.get(0, 1)))
+    return rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53)) <= chance)
+
+
+def fit_lexicon(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> Lexicon:
     """A lexicon from ``labelled`` (text, toxic) rows; rows without either are ignored.
 
-    About ``max_docs`` texts of either label are used, chosen by a hash of the text.
+    The texts are read several times, so they are stored first. Pass a bounded
+    number of them (see ``sample_labels``).
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
+    rows = stored(rows, "labelled_texts")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Lexicon({})
-    chance = F.when(F.col("toxic") == 1, min(1.0, max_docs / sizes[1])).otherwise(min(1.0, max_docs / sizes[0]))
-    rows = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53)) <= chance)
-    toxic, clean = (min(sizes[k], max_docs) + 1 for k in (1, 0))
+    toxic, clean = sizes[1] + 1, sizes[0] + 1
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     weight = odds - CAUTION * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     telling = (F.col("toxic") >= MIN_DOCS) & (weight >= MIN_ODDS)

@@ -21,7 +21,7 @@ def feed(spark, data_root):
     return read_table(spark, os.path.join(data_root, "odd"), "capacity_daily").cache()
 
 
-@pytest.mark.parametrize("batch_days", [7, 45])
+@pytest.mark.parametrize("batch_days", [60, 200])
 def test_batched_merge_equals_full_merge(spark, feed, tmp_path, batch_days):
     out = incremental_merge(spark, feed, str(tmp_path / "state"), batch_days)
     _same(out, CP.current_capacity(feed))

@@ -33,14 +33,18 @@ def split_lines(text: Column) -> Column:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """One row per line: doc (a number), key (on first lines), pos, rank (the line's id) and words (its spaces plus one)."""
-    numbered = docs.where(F.length("text") > 0).select(F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text")
+    """One row per line: doc, key (on first lines), pos, rank (the line's id) and words (its spaces plus one).
+
+    ``doc`` is the number of the document's first line in the corpus, so ``doc + pos`` numbers all lines in table order.
+    """
+    texts = docs.where(F.length("text") > 0).select(document_key().alias("key"), "text")
     # These are the lines of ``split_lines`` less their last separator, which is faster to find as a character.
-    lines = numbered.select("doc", "key", F.posexplode(F.split("text", r"[\n ]" + BREAK)).alias("pos", "line"))
+    lines = texts.select("key", F.posexplode(F.split("text", r"[\n ]" + BREAK)).alias("pos", "line"))
     line = F.trim(F.col("line"), F.lit(" \n\r\t"))
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     key = F.when(F.col("pos") == 0, F.col("key")).alias("key")
-    return lines.select("doc", key, "pos", F.xxhash64(line).alias("rank"), (spaces + 1).alias("words"))
+    doc = (F.monotonically_increasing_id() - F.col("pos")).alias("doc")
+    return lines.select(doc, key, "pos", F.xxhash64(line).alias("rank"), (spaces + 1).alias("words"))
 
 
 def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
@@ -114,8 +118,7 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     tail_ranks = by_level.select("doc", "level", F.col("pos").alias("tail_start"), F.col("rank").alias("tail"))
     named = blocks.withColumn("tail_start", tail).join(head_ranks, ["doc", "level", "start"]).join(tail_ranks, ["doc", "level", "tail_start"])
     named = stored(named.select("doc", "start", "size", "head", "tail"), "line_blocks")
-    # Document and line in one number, which sorts and compares faster than two.
-    place = F.col("doc") * 2**20 + F.col("start")
+    place = F.col("doc") + F.col("start")
     intervals = named.groupBy("size", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = named.join(intervals.hint("shuffle_hash"), ["size", "head", "tail"]).where(place > F.col("first"))
     # Rows that repeat both id and text share a key. They all get the result of the first.

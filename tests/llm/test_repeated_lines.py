@@ -38,3 +38,10 @@ def test_a_passage_pasted_into_a_line_is_cut_from_the_second_text(documents):
     first, second, clean = (r.text for r in drop_repeated_lines(documents(rows_of(texts)).coalesce(1)).orderBy("doc_id").collect())
     assert first == texts[0] and clean == texts[2]
     assert "number 3" not in second and second.startswith("Another beginning") and second.endswith("Another end.")
+
+
+def test_one_copy_stays_in_a_table_of_many_partitions(spark):
+    passage = " ".join(f"Sentence number {i} of a passage that every text holds." for i in range(4))
+    docs = spark.range(0, 1100, 1, numPartitions=1100).where("id IN (5, 1099)").selectExpr("id AS doc_id", f"'{passage}' AS text")
+    kept = drop_repeated_lines(docs).where("text != ''").collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(5, passage)]

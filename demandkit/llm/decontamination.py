@@ -36,39 +36,30 @@ def _grams(words: Column, size: int) -> Column:
     return F.transform(at, lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
-def _smallest(grams: Column, span: int) -> Column:
-    """The distinct smallest hashes of every ``span`` neighbouring grams."""
-    last = F.size(grams) - (span - 1)
-    at = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(at, lambda i: F.array_min(F.slice(grams, i, span))))
-
-
-def _fingerprints(texts: DataFrame, key: str, size: int, span: int) -> DataFrame:
-    """Distinct (key, print) of ``texts`` (key, words)."""
-    grams = texts.select(key, _grams(F.col("words"), size).alias("grams"))
-    prints = _smallest(F.col("grams"), span) if span > 1 else F.array_distinct("grams")
-    return grams.select(key, F.explode(prints).alias("print"))
-
+def _places(texts: DataFrame, key: str, size: int, span: int) -> DataFrame:
+    """The winnowed grams of ``texts`` (key, words): key, print, at, lead and context.
 
-def _places(texts: DataFrame, keep: list[str], size: int, margin: int) -> DataFrame:
-    """Where each text holds one of its ``prints``: keep, print, at, lead and context.
-
-    ``context`` holds the gram with up to ``margin`` words on each side, and ``lead`` how many stand ahead of it.
+    Of every ``span`` neighbouring grams the one with the smallest hash is chosen, the first of
+    equal ones, so a passage that two texts share has its chosen gram at the same place in both.
+    ``context`` holds the gram with up to ``span - 1`` words on each side, and ``lead`` how many stand
+    ahead of it. Hits can be extended from these words alone, so no text is read again or shuffled.
     """
-    grams = texts.withColumn("grams", _grams(F.col("words"), size))
-    numbered = F.transform("grams", lambda g, i: F.struct(g.alias("print"), i.alias("at")))
-    wanted = F.filter(numbered, lambda g: F.array_contains("prints", g["print"]))
-    rows = grams.withColumn("wanted", wanted)
-    around = F.transform(
-        "wanted",
-        lambda g: F.struct(
-            g["print"].alias("print"),
-            g["at"].alias("at"),
-            F.least(g["at"], F.lit(margin)).alias("lead"),
-            F.slice("words", F.greatest(g["at"] - margin, F.lit(0)) + 1, F.least(g["at"], F.lit(margin)) + size + margin).alias("context"),
+    margin = span - 1
+    grams = texts.select(key, "words", _grams(F.col("words"), size).alias("grams"))
+    last = F.size("grams") - margin
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    near = lambda i: F.slice("grams", i, span)
+    chosen = F.array_distinct(F.transform(starts, lambda i: (i + F.array_position(near(i), F.array_min(near(i))) - 2).cast("int"))) if span > 1 else F.transform(starts, lambda i: i - 1)
+    places = F.transform(
+        chosen,
+        lambda at: F.struct(
+            F.get("grams", at).alias("print"),
+            at.alias("at"),
+            F.least(at, F.lit(margin)).alias("lead"),
+            F.slice("words", F.greatest(at - margin, F.lit(0)) + 1, F.least(at, F.lit(margin)) + size + margin).alias("context"),
         ),
     )
-    return rows.select(*keep, F.explode(around).alias("g")).select(*keep, "g.*")
+    return grams.select(key, F.explode(places).alias("g")).select(key, "g.*")
 
 
 def _extended(pairs: DataFrame, size: int, window: int) -> DataFrame:
@@ -85,20 +76,15 @@ def _extended(pairs: DataFrame, size: int, window: int) -> DataFrame:
 
 def _matches(docs: DataFrame, items: DataFrame, size: int, span: int, window: int) -> DataFrame:
     """Shared windows of ``window`` words: doc, item_id, start, length."""
-    item_prints = stored(_fingerprints(items, "item", size, span), "benchmark_prints")
-    known = stored(item_prints.select("print").distinct(), "benchmark_prints")
-    words = docs.select(document_key().alias("doc"), words_of(F.col("text")).alias("words"))
-    hits = stored(_fingerprints(words, "doc", size, span).join(known, "print"), "document_hits")
-    # A text has no more distinct prints than words, so these lists stay within a document's size.
-    per_doc = hits.groupBy("doc").agg(F.collect_set("print").alias("prints"))
-    per_item = item_prints.groupBy("item").agg(F.collect_set("print").alias("prints"))
-    hit_docs = docs.withColumn("doc", document_key()).select("doc", "text").join(per_doc, "doc")
-    doc_words = hit_docs.select("doc", "prints", words_of(F.col("text")).alias("words"))
-    doc_places = _places(doc_words, ["doc"], size, window - size)
-    item_places = _places(items.join(per_item, "item"), ["item"], size, window - size).select(
+    item_places = _places(items, "item", size, span).select(
         F.col("item.item_id").alias("item_id"), "print", F.col("lead").alias("item_lead"), F.col("context").alias("item_context")
     )
-    pairs = doc_places.join(item_places.distinct(), "print")
+    item_places = stored(item_places.distinct(), "benchmark_places")
+    # Few grams of the corpus are in the benchmark, so their hashes are looked up before anything else.
+    known = stored(item_places.select("print").distinct(), "benchmark_prints")
+    words = docs.select(document_key().alias("doc"), words_of(F.col("text")).alias("words"))
+    hits = stored(_places(words, "doc", size, span).join(known, "print"), "document_hits")
+    pairs = hits.join(item_places, "print")
     return _extended(pairs, size, window).distinct().withColumn("length", F.lit(window))
 
 

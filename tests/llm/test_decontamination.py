@@ -35,3 +35,12 @@ def test_equals_a_search_of_all_windows(spark, documents):
     report = contamination_report(documents(rows_of(texts)), spark.createDataFrame(items, "item_id bigint, text string"))
     got = [(r.n_words, r.n_hit, r.item_ids) for r in report.orderBy("doc_id").collect()]
     assert got == [brute_force(t, items) for t in texts]
+
+
+def test_texts_that_repeat_themselves(spark, documents):
+    beat = lambda n, *words: " ".join((words * n)[:n])
+    items = [(1, beat(14, "na")), (2, beat(17, "tick", "tock")), (3, beat(23, "one", "two", "three"))]
+    texts = [beat(n, *w) + " end" for n in (9, 10, 31) for w in (("na",), ("tock", "tick"), ("two", "three", "one"))]
+    report = contamination_report(documents(rows_of(texts)), spark.createDataFrame(items, "item_id bigint, text string"))
+    got = [(r.n_words, r.n_hit, r.item_ids) for r in report.orderBy("doc_id").collect()]
+    assert got == [brute_force(t, items) for t in texts]

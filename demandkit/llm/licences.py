@@ -1,23 +1,27 @@
 """Recognises licence notices by their sentences.
 
-A text is cut into sentences, and each is normalised and looked up among known
-licence sentences. What is left of a document is a short sequence of sentence
-ids. Ordered rules name the licence for a sequence: longer and more specific
-ones come first, and the sentences that a rule uses are not matched again.
+A text is searched for known licence sentences. Each must start and end where a
+sentence or a line does, and may be wrapped over lines, also inside a comment.
+What is left of a document is a short sequence of sentence ids. Ordered rules
+name the licence for a sequence: longer and more specific ones come first, and
+the sentences that a rule uses are not matched again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm.common import document_key, stored
 
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n+"
-# Every known sentence holds one of these, so texts without them need no splitting.
-ANCHORS = ("licen", "permi", "redistribut", "warrant", "copyright", "free software", "public domain", "cc by", "cc-by")
+# A sentence or line ends here. The mark of a list item, such as "(a)", is no part of the next one.
+SENTENCE_END = r"(?:[.;:!?]\s+|\n)(?:[^\p{L}\p{N}\n]*+\w\)\s)?"
+# Every known sentence holds one of these, so texts without them need no search.
+ANCHORS = ("licen", "permi", "redistribut", "copyright", "public domain", "cc by")
+# Stands for any name in a known sentence.
+HOLDER = "the copyright holder"
 
 # Sentences of the common notices, by id, as their licences word them.
 NOTICES = {
@@ -38,7 +42,7 @@ NAMES = {
     "ISC": ("ISC License",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License, Version 2.0 (the \"License\")", "Apache License 2.0", "Apache-2.0 License"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0"),
@@ -67,17 +71,27 @@ RULES = [
 ]
 
 
-def normalised(sentence: Column) -> Column:
-    """Letters and digits in lower case, everything between them one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _known() -> dict[str, str]:
+    """Known sentences (letters and digits in lower case, everything between them one space) to their ids."""
+    rows = [(text, name) for name, text in NOTICES.items()]
+    rows += [(phrase.format(way), name) for name, ways in NAMES.items() for way in ways for phrase in PHRASES]
+    return {re.sub(r"[\W_]+", " ", text.lower()).strip(): name for text, name in rows}
 
 
 def known_sentences(spark) -> DataFrame:
     """The fixed table of known sentences: sentence (normalised) and its id."""
-    rows = [(text, name) for name, text in NOTICES.items()]
-    rows += [(phrase.format(way), name) for name, ways in NAMES.items() for way in ways for phrase in PHRASES]
-    table = spark.createDataFrame(rows, "sentence string, sentence_id string")
-    return table.select(normalised(F.col("sentence")).alias("sentence"), "sentence_id").distinct()
+    return spark.createDataFrame(list(_known().items()), "sentence string, sentence_id string")
+
+
+def find_sentences(lowered: Column) -> Column:
+    """The known sentences in a lower-case text, in order and normalised."""
+    # Only sentence and line ends are line breaks after this.
+    marked = F.regexp_replace(F.regexp_replace(lowered, SENTENCE_END, "\n"), r"[^\p{L}\p{N}\n]+", " ")
+    any_name = r"[\p{L}\p{N}\s]{1,200}?"
+    known = "|".join(sorted(_known(), key=len, reverse=True)).replace(HOLDER, any_name).replace(" ", r"[ \n]+")
+    found = F.regexp_extract_all(marked, F.lit(rf"(?<![^\n]) ?(?:{known})(?= ?(?![^\n]))"), F.lit(0))
+    one_line = lambda s: F.trim(F.regexp_replace(s, r"[ \n]+", " "))
+    return F.transform(found, lambda s: F.regexp_replace(one_line(s), "(?<=^neither the name of ).*(?= nor the names of )", HOLDER))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -89,9 +103,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     lowered = F.lower("text")
-    likely = docs.where(reduce(lambda a, b: a | b, [F.contains(lowered, F.lit(a)) for a in ANCHORS])).distinct()
-    sentences = likely.select(document_key().alias("doc"), F.posexplode(F.split("text", SENTENCE_END)).alias("at", "sentence"))
-    found = sentences.select("doc", "at", normalised(F.col("sentence")).alias("sentence")).join(known_sentences(docs.sparkSession), "sentence")
+    likely = docs.where(F.rlike(lowered, F.lit("|".join(ANCHORS).replace(" ", r"[^\p{L}\p{N}]+")))).distinct()
+    sentences = likely.select(document_key().alias("doc"), F.posexplode(find_sentences(lowered)).alias("at", "sentence"))
+    found = sentences.join(known_sentences(docs.sparkSession), "sentence")
     # A document has no more known sentences than sentences, so its sequence stays within its size.
     per_doc = found.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("at", "sentence_id"))).alias("ids"))
     sequence = F.concat(F.lit(";"), F.array_join(F.transform("ids", lambda i: F.concat(i["sentence_id"], F.lit(";;"))), ""))

@@ -1,11 +1,12 @@
 """Mixing, quality, personal data, licences, pages, languages and toxicity on invented texts."""
 
 import random
+import textwrap
 
 import pytest
 
 from demandkit.llm.language import fit_languages, identify_languages, language_shares
-from demandkit.llm.licences import ANCHORS, known_sentences, scan_licences
+from demandkit.llm.licences import ANCHORS, NOTICES, RULES, known_sentences, scan_licences
 from demandkit.llm.main_text import default_model, labelled_blocks, main_text
 from demandkit.llm.mixing import mix_sources
 from demandkit.llm.page_examples import example_pages
@@ -68,6 +69,25 @@ def test_licence_rules_follow_their_order(spark, documents):
     assert all(any(a in r.sentence for a in ANCHORS) for r in known_sentences(spark).collect())
 
 
+def test_full_notices_are_found_however_they_are_wrapped(documents):
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    for_ids = {name: [apache] if name == "Apache-2.0" else [NOTICES[i] for i in ids] for ids, name in RULES if set(ids) & set(NOTICES)}
+    texts = []
+    for parts in for_ids.values():
+        for mark in ("", "# ", " * ", ";; "):
+            lines = [mark + line for part in parts for line in textwrap.wrap(part, 68)]
+            texts.append("\n".join([f"{mark}Copyright (c) Someone", *lines, f"{mark}More text"]))
+    got = [r.licences for r in scan_licences(documents(rows_of(texts))).orderBy("doc_id").collect()]
+    assert got == [[name] for name in for_ids for _ in range(4)]
+    # Numbered conditions, and the name of an invented holder.
+    bsd = [NOTICES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    named = bsd[3].replace("the copyright holder", "Some Firm Inc.")
+    listed = [f"{bsd[0]}\n\n" + "\n".join(f"{mark(i)} {p}" for i, p in enumerate([*bsd[1:3], named], 1)) for mark in ("{}.".format, "({})".format)]
+    assert [r.licences for r in scan_licences(documents(rows_of(listed))).collect()] == [["BSD-3-Clause"]] * 2
+    loose = ["Never released under the MIT License.", "Released under the MIT License of old", "Released under the MIT License\nof old"]
+    assert [r.licences for r in scan_licences(documents(rows_of(loose))).orderBy("doc_id").collect()] == [[], [], ["MIT"]]
+
+
 def test_pages_lose_everything_around_the_article():
     model = default_model()
     pages = [labelled_blocks(p) for p in example_pages(150, seed=21)]

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from demandkit.llm.page_examples import MAIN, example_pages
 
 # Elements whose content is never shown as text of the page, or only inside a control.
-HIDDEN = "script|style|template|noscript|title|textarea|select|button|svg|iframe|object"
+HIDDEN = ("template", "noscript", "select", "button", "svg", "object")
+# The same, but nothing except their end tag ends them. Without one they run to the end of the page.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in ("script", "style", "title", "textarea", "iframe")}
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*+>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-z][^\s/>]*+)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*'|))*+)>|<[/!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 BLOCKS = frozenset(
@@ -54,6 +56,41 @@ def _described(text: str, linked: int) -> tuple[str, ...]:
     )
 
 
+def _markup(page: str) -> list[tuple[int, int, str, str, str]]:
+    """What is no text in ``page``: start, end, and of tags the slash of end tags, the name and the attributes.
+
+    A hidden element is one piece without a name. One that is never closed hides nothing but its tag.
+    """
+    found: list[tuple[int, int, str, str, str]] = []
+    # Where in ``found`` the open hidden elements start.
+    opened: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    at = 0
+    while token := TOKEN.search(page, at):
+        start, at = token.span()
+        slash, name, attributes = token[1] or "", (token[2] or "").lower(), token[3] or ""
+        # Only drawings and what is in them can be closed by their own tag.
+        closed = attributes.endswith("/") and (name == "svg" or bool(opened["svg"]))
+        if name in RAW and not slash and not closed:
+            end = RAW[name].search(page, at)
+            at = end.end() if end else len(page)
+            name = ""
+        elif name in opened and slash and opened[name]:
+            first = opened[name][-1]
+            start = found[first][0]
+            del found[first:]
+            for places in opened.values():
+                while places and places[-1] >= first:
+                    places.pop()
+            slash = name = ""
+        elif name in opened and not slash and not closed:
+            if name in ("button", "select"):
+                # These cannot be nested, so an open one was never closed.
+                opened[name].clear()
+            opened[name].append(len(found))
+        found.append((start, at, slash, name, attributes))
+    return found
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The leaf blocks of ``page`` in order, references decoded and white space turned into single spaces."""
     blocks: list[Block] = []
@@ -75,18 +112,17 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.append(text)
         linked += len(text) * in_link
 
-    for token in TOKEN.finditer(page):
-        if token.start() > at:
-            add(page[at : token.start()])
-        at = token.end()
-        name = (token[3] or "").lower()
+    for start, end, slash, name, attributes in _markup(page):
+        if start > at:
+            add(page[at:start])
+        at = end
         if name == "a":
-            in_link = not token[2]
+            in_link = not slash
         elif name == "br":
             add(" ")
         elif name in BLOCKS:
             flush()
-            if token[2]:
+            if slash:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 if depth:
                     del stack[depth:]
@@ -94,7 +130,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 while stack[-1][0] in CLOSES.get(name, ("p",)):
                     stack.pop()
                 if name != "hr":
-                    words = {w for found in NAMES.findall(token[4]) for w in NAME_PART.findall(found.lower())} if token[4] else ()
+                    words = {w for found in NAMES.findall(attributes) for w in NAME_PART.findall(found.lower())} if attributes else ()
                     own = [f"in {name}", *(f"named {w}" for w in words)]
                     above = stack[-1][1]
                     stack.append((name, above + tuple(f for f in own if f not in above)))

@@ -7,7 +7,7 @@ import pytest
 
 from demandkit.llm.language import fit_languages, identify_languages, language_shares
 from demandkit.llm.licences import ANCHORS, NOTICES, RULES, known_sentences, scan_licences
-from demandkit.llm.main_text import default_model, labelled_blocks, main_text
+from demandkit.llm.main_text import default_model, labelled_blocks, leaf_blocks, main_text
 from demandkit.llm.mixing import mix_sources
 from demandkit.llm.page_examples import example_pages
 from demandkit.llm.personal_data import personal_data_report
@@ -99,6 +99,18 @@ def test_pages_lose_everything_around_the_article():
     assert main_text(page, model) == "A title\n\nFish & chips are a dish that many people like.\n\nA second paragraph follows."
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<svg/>", "<svg class=a />", "<button>", "<button><svg></button>", "<select-menu>", "<svg><title/><path/></svg>", "<template>", "<!-->",
+        "<object><svg><svg>x</svg>y</svg></object>", "<script>'</p>'</script >", "<button/><button>x</button>", "</svg>",
+    ],
+)
+def test_hidden_elements_hide_no_text_after_them(markup):
+    page = f"<p>First text.</p>{markup}<p>Second text.</p><button>Press</button><svg><text>Label</text></svg><select><option>One</select><p>Last text.</p>"
+    assert [b.text for b in leaf_blocks(page)] == ["First text.", "Second text.", "Last text."]
+
+
 def _say(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(n))
 

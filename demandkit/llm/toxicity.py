@@ -27,8 +27,9 @@ THRESHOLD = 0.3
 TRAIN_DOCS = 10_000
 MAX_ENTRIES = 5_000
 # An entry weighs its log odds less CAUTION standard errors, and counts if that is at least MIN_ODDS.
+# Lower values find words of fewer texts, but in large samples also harmless words that toxic texts hold a little more often.
 MIN_DOCS = 3
-MIN_ODDS = 1.5
+MIN_ODDS = 1.0
 CAUTION = 2.5
 STEMS = range(4, 8)
 

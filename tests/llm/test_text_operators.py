@@ -135,3 +135,14 @@ def test_toxicity_learns_stems_and_sees_through_disguise(spark, documents):
     texts = ["you are a groblyy", "you are a GR0BLYY", "you аre a grоbl", "a groan and a groove"]
     got = [r.predicted for r in score_toxicity(documents(rows_of(texts)), lexicon).orderBy("doc_id").collect()]
     assert got == [1, 1, 1, 0]
+
+
+def test_toxicity_learns_words_of_few_texts(spark, documents):
+    # Invented insults: one in 90 toxic texts, the other in 10.
+    rng = random.Random(8)
+    words = ["grobling"] * 90 + ["zwirpal"] * 10 + ["groan"] * 800
+    around = lambda: _say(rng, ["ka", "lo", "mi", "ta"], 20)
+    rows = [(f"{around()} {word} {around()}", int(word != "groan")) for word in words]
+    lexicon = fit_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = ["a grobling and a grobling", "a zwirpal and a zwirpal", "a groan and a groan", around()]
+    assert [r.predicted for r in score_toxicity(documents(rows_of(texts)), lexicon).orderBy("doc_id").collect()] == [1, 1, 0, 0]

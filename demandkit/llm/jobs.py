@@ -6,10 +6,12 @@ document (or page).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import decontamination, language, licences, main_text, mixing, personal_data, quality, repeated_lines, simhash, toxicity
+from demandkit.llm import decontamination, language, licences, main_text, mixing, packing, personal_data, quality, repeated_lines, simhash, toxicity
 from demandkit.sources import read_table
 
 
@@ -88,3 +90,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training mix: doc_id, size, source_size, target, taken (words) and copies of each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents packed into training sequences: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+
+    The vocabulary is read from the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), ranks)
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

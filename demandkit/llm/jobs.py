@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import decontamination, language, licences, main_text, mixing, packing, personal_data, quality, repeated_lines, simhash, toxicity
+from demandkit.llm import decontamination, language, licences, main_text, mixing, packing, personal_data, quality, ranked_search, repeated_lines, simhash, toxicity
 from demandkit.sources import read_table
 
 
@@ -92,6 +92,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best: item_id, rank, doc_id, score."""
+    index = ranked_search.build_index(read_table(spark, tables_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, tables_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents packed into training sequences: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 

@@ -104,7 +104,7 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: in
         return pa.table({name: group[name] for name in kept} | places)
 
     kept = [name for name in drawn.columns if name != "__draw"]
-    schema = StructType([drawn.schema[name] for name in kept]).add("sequence_id", "bigint").add("offset", "bigint")
+    schema = StructType([drawn.schema[name] for name in kept]).add("sequence_id", "long").add("offset", "long")
     return drawn.withColumn("__group", F.floor(F.col("__draw") * groups)).groupBy("__group").applyInArrow(pack, schema)
 
 

@@ -34,7 +34,7 @@ from demandkit.llm.common import stored
 from demandkit.llm.decontamination import NOT_WORD, words_of
 
 BEST = 50
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 12_000_000
 BLOCK_DOCS = 1024
 # Queries that a task answers at a time.
 TASK_QUERIES = 256

@@ -1,9 +1,9 @@
 """Removes passages that a corpus has already shown, line by line.
 
 Every text is cut into lines, at line breaks and at sentence ends (passages
-are often pasted into the middle of a physical line; short sentences stay with
-the next one). The lines of the corpus form one long sequence of line ids, and a suffix array over it tells which
-runs of lines occur more than once:
+are often pasted into the middle of a physical line) and at commas of long
+sentences. The lines of the corpus form one long sequence of line ids, and a
+suffix array over it tells which runs of lines occur more than once:
 
 * Prefix doubling ranks every position by its first 1, 2, 4, ... lines. Each
   round sorts the distinct pairs of ranks, not the positions. A position
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from demandkit.llm.common import document_key, stored
 
 MIN_WORDS = 25
-# A line starts after a line break, or after a sentence of at least 24 characters.
-BREAK = r"(?=[^\n])(?:(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{24}..))"
+# A line starts after a line break, a sentence or, from 80 characters into a sentence, a comma.
+BREAK = r"(?=[^\n])(?:(?<=\n)|(?<=[.!?] )|(?<=, )(?<=[^.!?\n]{80}))"
 
 
 def split_lines(text: Column) -> Column:
@@ -50,7 +50,8 @@ def _line_table(docs: DataFrame) -> DataFrame:
 def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Lines that occur more than once, in unbroken stretches of at least ``min_words`` words.
 
-    A repeated run lies within one stretch. ``before`` counts the stretch's words ahead of a line.
+    A repeated run lies within one stretch. Blocks from a line on that would fall short of ``min_words`` words
+    without their first or their last line have ``least`` to ``most`` lines. ``longest`` is the stretch's largest ``most``.
     """
     repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
     # Here and below, the hinted side has few rows with distinct keys, so a hash table spares sorting the lines.
@@ -59,68 +60,57 @@ def _repeated_stretches(lines: DataFrame, min_words: int) -> DataFrame:
     rows = rows.withColumn("stretch", F.col("pos") - F.row_number().over(in_doc))
     whole = Window.partitionBy("doc", "stretch")
     so_far = whole.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("total", F.sum("words").over(whole))
-        .withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-        .where(F.col("total") >= min_words)
-        .drop("total")
-    )
+    rows = rows.withColumn("total", F.sum("words").over(whole)).where(F.col("total") >= min_words)
+    rows = rows.withColumn("before", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+
+    in_order = whole.orderBy("before")
+    rows = rows.withColumn("least", F.count("*").over(in_order.rangeBetween(0, min_words - 1)))
+    # All lines that are left, if they have too few words.
+    after_next = F.coalesce(F.lead("least").over(in_order), F.lit(0))
+    left = F.col("total") - F.col("before")
+    most = F.when(left - F.col("words") >= min_words, F.greatest("least", after_next)).when(left >= min_words, after_next + 1)
+    rows = rows.withColumn("most", most)
+    return rows.select("doc", "stretch", "pos", "rank", "least", "most", F.max("most").over(whole).alias("longest"))
+
+
+def _with_next(ranks: DataFrame, width: int) -> DataFrame:
+    """Ranks by the first ``width`` lines with ``next``, the rank ``width`` lines on, and the blocks they name.
+
+    Two ranks name a block of ``width`` to ``2 * width - 1`` lines: that of its first and that of its last ``width`` lines.
+    """
+    in_order = Window.partitionBy("doc", "stretch").orderBy("pos")
+    near = F.map_from_entries(F.collect_list(F.struct("pos", "rank")).over(in_order.rangeBetween(0, width - 1)))
+    shortest, longest = F.greatest("least", F.lit(width)), F.least("most", F.lit(2 * width - 1))
+    sizes = F.when(F.col("most").isNotNull() & (shortest <= longest), F.sequence(shortest, longest))
+    blocks = F.transform(sizes, lambda n: F.struct(n.alias("size"), F.col("rank").alias("head"), near[(F.col("pos") + n - width).cast("int")].alias("tail")))
+    following = F.max("rank").over(in_order.rangeBetween(width, width))
+    return ranks.withColumns({"next": following, "blocks": F.filter(blocks, lambda b: b["tail"].isNotNull())})
 
 
 def _double(ranks: DataFrame, width: int) -> DataFrame:
-    """Ranks by the first ``2 * width`` lines from ranks by the first ``width``; unique prefixes drop out."""
-    ahead = Window.partitionBy("doc", "stretch").orderBy("pos").rangeBetween(width, width)
-    pairs = stored(ranks.withColumn("next", F.max("rank").over(ahead)).where(F.col("next").isNotNull()), "line_pairs")
+    """Ranks by the first ``2 * width`` lines, where a block needs them; unique prefixes drop out."""
+    pairs = ranks.where(F.col("next").isNotNull() & (F.col("longest") >= 2 * width)).drop("blocks")
     prefixes = pairs.groupBy("rank", "next").count().where("count > 1").select("rank", "next")
     # Ids grow along a sorted table, so they order the prefixes as the sort did.
     ordered = stored(
         prefixes.orderBy("rank", "next").withColumn("new_rank", F.monotonically_increasing_id()), "line_prefixes"
     )
-    return pairs.join(ordered.hint("shuffle_hash"), ["rank", "next"]).select("doc", "stretch", "pos", F.col("new_rank").alias("rank"))
-
-
-def _shortest_blocks(lines: DataFrame, min_words: int) -> DataFrame:
-    """For each line, the shortest blocks of ``min_words`` words that start and that end with it."""
-    stretch = Window.partitionBy("doc", "stretch")
-    after = F.col("before") + F.col("words")
-    forward = stretch.orderBy("before").rangeBetween(0, min_words - 1)
-    backward = stretch.orderBy("after").rangeBetween(-(min_words - 1), 0)
-    rows = lines.withColumn("after", after).select(
-        "doc", "pos",
-        F.count("*").over(forward).alias("n"), F.sum("words").over(forward).alias("n_words"),
-        F.count("*").over(backward).alias("m"), F.sum("words").over(backward).alias("m_words"),
-    )
-    block = lambda start, size, words: F.struct(start.cast("int").alias("start"), size.cast("int").alias("size"), words.alias("words"))
-    both = F.array(
-        block(F.col("pos"), F.col("n"), F.col("n_words")), block(F.col("pos") - F.col("m") + 1, F.col("m"), F.col("m_words"))
-    )
-    blocks = rows.select("doc", F.explode(both).alias("b")).select("doc", "b.*").where(F.col("words") >= min_words)
-    return blocks.select("doc", "start", "size").distinct()
+    return pairs.join(ordered.hint("shuffle_hash"), ["rank", "next"]).drop("rank", "next").withColumnRenamed("new_rank", "rank")
 
 
 def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Blocks of lines with an earlier copy: doc (its key), start, size (in lines)."""
     all_lines = stored(_line_table(docs), "lines")
-    lines = stored(_repeated_stretches(all_lines, min_words), "repeated_lines")
-    ranks = lines.select("doc", "stretch", "pos", "rank")
-    levels = [ranks.withColumn("level", F.lit(0))]
-    while 2 ** len(levels) <= min_words:
-        ranks = stored(_double(ranks, 2 ** (len(levels) - 1)), "line_ranks")
-        levels.append(ranks.withColumn("level", F.lit(len(levels))))
-    by_level = levels[0]
-    for level in levels[1:]:
-        by_level = by_level.unionByName(level)
-
-    level = F.floor(F.log2("size") + 1e-9).cast("int")
-    blocks = _shortest_blocks(lines, min_words).withColumn("level", level)
-    tail = F.col("start") + F.col("size") - F.pow(F.lit(2), F.col("level")).cast("int")
-    head_ranks = by_level.select("doc", "level", F.col("pos").alias("start"), F.col("rank").alias("head"))
-    tail_ranks = by_level.select("doc", "level", F.col("pos").alias("tail_start"), F.col("rank").alias("tail"))
-    named = blocks.withColumn("tail_start", tail).join(head_ranks, ["doc", "level", "start"]).join(tail_ranks, ["doc", "level", "tail_start"])
-    named = stored(named.select("doc", "start", "size", "head", "tail"), "line_blocks")
-    place = F.col("doc") + F.col("start")
-    intervals = named.groupBy("size", "head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = named.join(intervals.hint("shuffle_hash"), ["size", "head", "tail"]).where(place > F.col("first"))
+    ranks, width, named = _repeated_stretches(all_lines, min_words), 1, None
+    while width <= min_words:
+        ranks = stored(_with_next(ranks, width), "line_ranks")
+        blocks = ranks.select("doc", "pos", F.explode("blocks").alias("b")).select((F.col("doc") + F.col("pos")).alias("place"), "doc", F.col("pos").alias("start"), "b.*")
+        named = blocks if named is None else named.unionByName(blocks)
+        ranks, width = _double(ranks, width), 2 * width
+    intervals = named.groupBy("size", "head", "tail").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Read back as a table, so that Spark can split a passage with very many copies between tasks in the join.
+    intervals = stored(intervals, "line_intervals")
+    copies = named.join(intervals.hint("shuffle_hash"), ["size", "head", "tail"]).where("place > first")
     # Rows that repeat both id and text share a key. They all get the result of the first.
     keys = all_lines.where("pos = 0").groupBy("key").agg(F.min("doc").alias("doc"))
     return copies.join(keys, "doc").select(F.col("key").alias("doc"), "start", "size")

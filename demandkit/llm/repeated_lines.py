@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from demandkit.llm.common import document_key, stored
 
 MIN_WORDS = 25
-# A line starts after a line break, a sentence or, from 80 characters into a sentence, a comma.
-BREAK = r"(?=[^\n])(?:(?<=\n)|(?<=[.!?] )|(?<=, )(?<=[^.!?\n]{80}))"
+# A line starts after a line break, after a sentence, and after commas from 160 characters into a sentence. Sentences
+# of less than eight characters are often shouted words. Only those that end in the letters A to E end a line too.
+BREAK = (
+    r"(?=[^\n])(?:(?<=\n)|(?<=[.!?] )(?:(?<=[^.!?\n]{8}..)|(?<=[a-eA-E]..)|(?<=[a-eA-E]...))"
+    r"|(?<=, )(?<=[^.!?\n]{160}))"
+)
 
 
 def split_lines(text: Column) -> Column:

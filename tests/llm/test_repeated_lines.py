@@ -49,11 +49,12 @@ def test_a_passage_pasted_into_a_line_is_cut_from_the_second_text(documents):
     " ".join(f"Sample {i} weighs approx. {i}.5 kg at 3.7 bar, i.e. no. {i} of 24." for i in range(18)),
     "It begins " + ", ".join(f"with part {i} of a sentence that is very long" for i in range(12)) + ".",
 ])
-def test_later_copies_keep_less_than_half_a_window(documents, passage):
+def test_later_copies_keep_at_most_their_first_lines(documents, passage):
     texts = [f"One text starts like this {passage} and ends.", f"Another one starts in its own way {passage} before it ends."]
     first, second = (r.text for r in drop_repeated_lines(documents(rows_of(texts)).coalesce(1)).orderBy("doc_id").collect())
     assert first == texts[0]
-    assert len(second.split()) <= 35 and second.startswith("Another one") and second.endswith("before it ends.")
+    # Ten words are the text's own, and commas end lines only from 160 characters into a sentence.
+    assert len(second.split()) <= 10 + 32 and second.startswith("Another one") and second.endswith("before it ends.")
 
 
 def test_one_copy_stays_in_a_table_of_many_partitions(spark):

@@ -14,6 +14,7 @@ from demandkit.functions.dates import (
     is_strict_date,
     month_end_flag,
     parse_date_lenient,
+    parse_date_strict,
     quarter_one_hot,
     weekday_monday0,
     weekend_flag,
@@ -34,6 +35,7 @@ __all__ = [
     "nan_to_null",
     "nan_to_null_all",
     "parse_date_lenient",
+    "parse_date_strict",
     "quarter_one_hot",
     "smoothed_ratio",
     "sum_optional",

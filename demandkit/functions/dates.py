@@ -23,6 +23,14 @@ def parse_date_lenient(c: Column | str, fmt: str = ISO_DATE) -> Column:
     return parsed
 
 
+def parse_date_strict(c: Column | str, fmt: str = ISO_DATE) -> Column:
+    """Text to date; a text that :func:`parse_date_lenient` makes null stops the job with that text. Null passes."""
+    c = _col(c)
+    parsed = parse_date_lenient(c, fmt)
+    wrong = F.raise_error(F.concat(F.lit(f"not a date in the form {fmt}: '"), c, F.lit("'"))).cast("date")
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(wrong)
+
+
 def is_strict_date(c: Column | str, fmt: str = ISO_DATE) -> Column:
     """True when the text parses exactly as ``fmt``; false otherwise, also for null."""
     return F.coalesce(parse_date_lenient(c, fmt).isNotNull(), F.lit(False))

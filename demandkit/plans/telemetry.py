@@ -12,8 +12,7 @@ from demandkit.streaming import samples as S
 
 def _paths(spark: SparkSession, job: str, state_dir: str | None) -> S.StreamPaths:
     """Where the stream keeps its progress. With the same ``state_dir`` a later run resumes; by default it starts anew."""
-    base = state_dir or job_dir(spark, job)
-    return S.StreamPaths(checkpoint=f"{base}/checkpoint", changelog=f"{base}/changelog")
+    return S.StreamPaths.below(state_dir or job_dir(spark, job))
 
 
 def approx_distinct_instances(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from demandkit.functions import calendar_parts
+from demandkit.functions import calendar_parts, parse_date_strict
 from demandkit.operators import cleaning as C
 from demandkit.operators import features as FE
 from demandkit.operators import reports as R
@@ -84,20 +85,22 @@ def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_usage_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split raw rows into valid and quarantined tables; return the quarantine."""
-    raw = usage_raw(spark, sf_dir)
-    valid, quarantined = C.quarantine_split(raw)
-    base = job_dir(spark, "quarantine_usage_rows")
-    valid.write.mode("overwrite").parquet(f"{base}/usage_valid")
-    quarantined.write.mode("overwrite").parquet(f"{base}/usage_quarantine")
-    valid_back = spark.read.parquet(f"{base}/usage_valid")
-    quarantine_back = spark.read.parquet(f"{base}/usage_quarantine")
-    n_in = raw.agg(F.count(F.lit(1))).first()[0]
-    n_valid, n_bad = valid_back.count(), quarantine_back.count()
-    if n_valid + n_bad != n_in:
-        raise RuntimeError(f"quarantine lost rows: {n_valid} valid + {n_bad} quarantined != {n_in} read")
-    log.info("quarantine_usage_rows: %d read, %d valid, %d quarantined", n_in, n_valid, n_bad)
-    return quarantine_back
+    """Split raw rows into valid and quarantined tables; return the quarantine, with the reason of each row.
+
+    The folder of the tables also gets ``row_counts``, one row with the rows read, valid and quarantined.
+    They are counted while the tables are written, and the job fails if a row is in neither table.
+    """
+    folder = job_dir(spark, "quarantine_usage_rows")
+    read, good, bad = Observation(), Observation(), Observation()
+    count = F.count(F.lit(1)).alias("rows")
+    valid, quarantined = C.quarantine_split(usage_raw(spark, sf_dir).observe(read, count))
+    valid.observe(good, count).write.parquet(f"{folder}/usage_valid")
+    quarantined.observe(bad, count).write.parquet(f"{folder}/usage_quarantine")
+    counts = tuple(seen.get["rows"] for seen in (read, good, bad))
+    if counts[1] + counts[2] != counts[0]:
+        raise RuntimeError(f"quarantine lost rows: {counts[1]} valid and {counts[2]} quarantined of {counts[0]}")
+    spark.createDataFrame([counts], "rows_read bigint, rows_valid bigint, rows_quarantined bigint").write.parquet(f"{folder}/row_counts")
+    return spark.read.parquet(f"{folder}/usage_quarantine")
 
 
 def usage_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,24 +193,28 @@ def optional_feature_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FE.optional_features(df, w)
 
 
-def _complete_features(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
-    """The unscaled features, written once, so that what reads them does not derive them again."""
-    cleaned = write_table(clean(spark, sf_dir), spark, job, "usage_clean")
-    return write_table(FE.complete_features(cleaned), spark, job, "complete_features")
-
-
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 38-column model-ready feature table, written as parquet."""
-    complete = _complete_features(spark, sf_dir, "build_feature_table")
+    cleaned = write_table(clean(spark, sf_dir), spark, "build_feature_table", "usage_clean")
+    complete = write_table(FE.complete_features(cleaned), spark, "build_feature_table", "complete_features")
     return write_table(FE.standardized_features(complete), spark, "build_feature_table", "model_ready_features")
 
 
+def read_cleaned_export(spark: SparkSession, path: str) -> DataFrame:
+    """Clean usage from a CSV folder. Its dates must all be real yyyy-MM-dd days or missing; anything else stops the job."""
+    as_text = StructType([StructField(f.name, StringType() if f.name == "date" else f.dataType) for f in SCHEMAS["usage_raw"]])
+    return csv_scan(spark, path, as_text).withColumn("date", parse_date_strict("date"))
+
+
 def feature_driver_ranking(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` of the 37 model features that correlate most with demand, in absolute value.
 
-    Also writes the standardised table, which has the same correlations.
+    Starts from the exported clean table, whose dates it reads strictly. Also writes the standardised
+    table, which has the same correlations.
     """
-    complete = _complete_features(spark, sf_dir, "feature_driver_ranking")
+    export = csv_sink(clean(spark, sf_dir).select(*C.USAGE_COLUMNS), f"{job_dir(spark, 'feature_driver_ranking')}/usage_clean_csv")
+    cleaned = write_table(read_cleaned_export(spark, export), spark, "feature_driver_ranking", "usage_clean")
+    complete = write_table(FE.complete_features(cleaned), spark, "feature_driver_ranking", "complete_features")
     write_table(FE.standardized_features(complete), spark, "feature_driver_ranking", "model_ready_features")
     return S.top_correlations(complete, "demand_units", [c for c in complete.columns if c != "demand_units"], k)
 

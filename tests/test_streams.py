@@ -19,8 +19,7 @@ def _sample(sample_id, sample_ts, received_ts, requests=1):
     return (sample_id, sample_ts, received_ts, 1, "r-1", "Basic", 5, 50.0, 40.0, requests)
 
 
-def _paths(folder):
-    return S.StreamPaths(f"{folder}/checkpoint", f"{folder}/changelog")
+_paths = S.StreamPaths.below
 
 
 @pytest.mark.parametrize("job", [S.daily_samples, S.hourly_samples])
@@ -50,3 +49,17 @@ def test_a_restart_continues_from_the_named_state(spark, tmp_path):
     assert jobs.samples_daily_stream(spark, str(tmp_path), state_dir=f"{tmp_path}/state").first().samples == 2
     write(_sample(2, NOON, NOON + dt.timedelta(minutes=5)), _sample(3, NOON, NOON))
     assert jobs.samples_daily_stream(spark, str(tmp_path), state_dir=f"{tmp_path}/state").first().samples == 3
+
+
+def test_a_restart_reads_only_new_changes_and_writes_both_tables(spark, tmp_path):
+    write = lambda *rows: spark.createDataFrame(rows, SCHEMAS["usage_samples"]).write.mode("append").parquet(f"{tmp_path}/in")
+    paths = S.StreamPaths.below(f"{tmp_path}/state")
+    write(_sample(1, NOON, NOON, 3))
+    S.daily_samples(spark, f"{tmp_path}/in", paths)
+    # Without its old batches, the changelog no longer holds the first sample.
+    os.rename(f"{paths.changelog}/batch=0", f"{tmp_path}/moved")
+    write(_sample(2, NOON, NOON, 4))
+    got = S.daily_samples(spark, f"{tmp_path}/in", paths)
+    assert [(r.samples, r.requests) for r in got.collect()] == [(2, 7)]
+    assert S.daily_samples(spark, f"{tmp_path}/in", paths).collect() == got.collect()
+    assert [len(os.listdir(folder)) for folder in (paths.samples, paths.result)] == [2, 2]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators import capacity as CP
+from demandkit.operators import planning as PL
 from demandkit.operators import scoring as SC
 from demandkit.plans.common import capacity_feed, current, log, write_table
 from demandkit.plans.sql import CURRENT_CAPACITY_CTE
@@ -134,6 +135,11 @@ def interpolate_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return interpolated(spark, sf_dir)
 
 
+def seasonal_decomposition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trend, weekly season and residual of every daily series, and how seasonal it is."""
+    return PL.seasonal_decomposition(interpolated(spark, sf_dir))
+
+
 def capacity_lag_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Interpolated series with 30 daily lags of requests and calendar parts."""
     return CP.lag_matrix(interpolated(spark, sf_dir))

@@ -40,6 +40,9 @@ CASES = {
     "error_by_horizon": (forecasts.error_by_horizon, forecasts.ERROR_BY_HORIZON_SQL),
     "leaderboard_by_region": (forecasts.leaderboard_by_region, forecasts.LEADERBOARD_BY_REGION_SQL),
     "score_forecast_submissions": (forecasts.score_forecast_submissions, forecasts.SCORE_FORECAST_SUBMISSIONS_SQL),
+    "forecast_value_added": (forecasts.forecast_value_added, forecasts.FORECAST_VALUE_ADDED_SQL),
+    "forecast_intervals": (forecasts.forecast_intervals, forecasts.FORECAST_INTERVALS_SQL),
+    "point_in_time_history": (forecasts.point_in_time_history, forecasts.POINT_IN_TIME_HISTORY_SQL),
     "late_sample_report": (telemetry.late_sample_report, telemetry.LATE_SAMPLE_REPORT_SQL),
 }
 

@@ -83,7 +83,8 @@ def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(list(personal_data.BASE)))
     counts = [f"n_{kind}" for kind in personal_data.BASE]
-    return report.select("doc_id", *counts, _sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return report.select("doc_id", *counts, _sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans"), n_spans)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ language joins the set only if the likelihood gains more than its penalty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ TRAIN_DOCS = 2_000
 ROUNDS = 20
 # Share of a text that its main language needs to be trusted.
 MAIN_SHARE = 1 / 3
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes that are no part of a word become spaces: ASCII other than letters.
 _FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
 
@@ -97,7 +95,7 @@ def _mixture(words: np.ndarray) -> tuple[np.ndarray, float]:
 
 def language_shares(text: str | None, model: LanguageModel) -> dict[str, float]:
     """Languages of ``text`` with their shares of its words; empty if it has no letter or no language is known."""
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return {}
     grams, starts = trigrams(text)
     words = np.add.reduceat(model.log_probs[grams], starts, axis=0).astype(np.float64)

@@ -33,12 +33,24 @@ NOTICES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "apache-use": "You may not use this file except in compliance with the License.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "public-domain": "This is free and unencumbered software released into the public domain.",
+    "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# Notices of the GNU licences: which licence, its oldest version, and whether only that one holds.
+GNU = {"GPL": ("General", (2, 3)), "LGPL": ("Lesser General", (2.1, 3)), "AGPL": ("Affero General", (3,))}
+GNU_GRANT = (
+    "This {what} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+    "as published by the Free Software Foundation{either} version {version} of the License{later}."
+)
+for _short, (_name, _versions) in GNU.items():
+    for _version in _versions:
+        _id = f"{_short}-{float(_version)}"
+        for _what in ("program", "library"):
+            NOTICES[f"{_id}-or-later {_what}"] = GNU_GRANT.format(what=_what, mark=";", name=_name, either="; either", version=_version, later=", or (at your option) any later version")
+            NOTICES[f"{_id}-only {_what}"] = GNU_GRANT.format(what=_what, mark=";", name=_name, either=";", version=_version, later="")
 # Licences that are named in one sentence: SPDX id to the ways of writing it.
 NAMES = {
-    "MIT": ("MIT License", "MIT Licence"),
+    "MIT": ("MIT License", "MIT Licence", "MIT License (MIT)"),
     "ISC": ("ISC License",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
@@ -56,8 +68,10 @@ NAMES = {
 PHRASES = (
     "Licensed under the {}", "Licensed under {}", "Released under the {}", "Released under {}", "This work is licensed under the {}",
     "This work is licensed under {}", "This file is licensed under the {}", "This project is licensed under the {}",
-    "Distributed under the {}", "Available under the {}",
+    "Distributed under the {}", "Available under the {}", "This project is under the {}", "This software is under the {}", "The {}", "License: {}",
 )
+# What ``SPDX-License-Identifier`` may name, apart from the ids in NAMES.
+SPDX_IDS = ("Unlicense", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later")
 # Rules in order: the sentence ids that must follow each other, and the licence they mean.
 RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
@@ -65,9 +79,10 @@ RULES = [
     (("mit-grant", "mit-notice"), "MIT"),
     (("Apache-2.0", "apache-use"), "Apache-2.0"),
     (("isc-grant",), "ISC"),
-    (("gpl-free",), "GPL-3.0-or-later"),
     (("public-domain",), "Unlicense"),
-    *(((name,), name) for name in NAMES),
+    (("mpl-subject",), "MPL-2.0"),
+    *(((notice,), notice.split()[0]) for notice in NOTICES if notice.startswith(tuple(GNU))),
+    *(((name,), name) for name in (*NAMES, *SPDX_IDS)),
 ]
 
 
@@ -75,6 +90,7 @@ def _known() -> dict[str, str]:
     """Known sentences (letters and digits in lower case, everything between them one space) to their ids."""
     rows = [(text, name) for name, text in NOTICES.items()]
     rows += [(phrase.format(way), name) for name, ways in NAMES.items() for way in ways for phrase in PHRASES]
+    rows += [(f"SPDX-License-Identifier: {name}", name) for name in (*NAMES, *SPDX_IDS)]
     return {re.sub(r"[\W_]+", " ", text.lower()).strip(): name for text, name in rows}
 
 

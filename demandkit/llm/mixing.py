@@ -2,7 +2,8 @@
 
 A source gets a target in words. Where that is more than it holds, all its
 documents are taken whole times first. The rest of the target is a sample of
-fixed size with unequal inclusion chances: documents are ranked by their
+fixed size with unequal inclusion chances, in proportion to the words of a
+document, so that a mix holds few fragments. Documents are ranked by their
 random odds divided by their odds of inclusion, and the lowest ranks are taken
 until the words are full. Random numbers come from the document itself, so
 every run takes the same documents.
@@ -11,6 +12,7 @@ every run takes the same documents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,11 @@ from demandkit.operators.ordered import with_global_index
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
-BUCKETS = 4096
+# Ranks are summed in steps of one part of BUCKETS first. A step holds at most 1 in 4 * BUCKETS documents.
+BUCKETS = 2000
+# After a document that no longer fits, later ones that do are taken. Each further pass fills most of what the last one left.
+PASSES = 4
+CERTAIN = -1e6
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
@@ -57,16 +63,55 @@ def _draw(key: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), key), 12) + 0.5) / F.lit(float(2**52))
 
 
+def _chance(level: Column, size: Column) -> Column:
+    """Chance of a document of ``size`` words; from 1 on, it is certain."""
+    return F.least(level * size, F.lit(1.0))
+
+
 def _rank(draw: Column, chance: Column) -> Column:
-    """Pareto rank r, random odds over inclusion odds, as r / (1 + r): the same order within (0, 1)."""
-    return draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance)
+    """Pareto rank, random odds over inclusion odds, as its logarithm. Certain documents come first."""
+    return F.when(chance < 1, F.log(draw / (1 - draw)) - F.log(chance / (1 - chance))).otherwise(F.lit(CERTAIN))
+
+
+def inclusion_levels(sizes: DataFrame) -> DataFrame:
+    """Chance for each word of a document, by source (source, level), so that ``need`` words are expected in all.
+
+    ``sizes`` has source, need, size and n, the documents of that size. Where long documents would have a
+    chance above 1, they are certain, and the others share the rest. If all together have too few words, all are certain.
+    """
+    by_size = Window.partitionBy("source").orderBy("size")
+    longer = F.coalesce(F.sum(F.col("size") * F.col("n")).over(by_size.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    squares = F.sum(F.col("size").cast("double") * F.col("size") * F.col("n")).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    levels = sizes.withColumn("level", (F.col("need") - longer) / squares)
+    fits = F.when(F.col("level") * F.col("size") <= 1, F.struct("size", "level"))
+    return levels.groupBy("source").agg(F.coalesce(F.max(fits)["level"], F.lit(1.0)).alias("level"))
+
+
+def _fill(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Takes documents by rank until the next one would not fit.
+
+    ``state`` has source, left (words to fill) and cut, the rank reached so far; both come back brought up to date.
+    Only later documents of at most ``left`` words take part.
+    """
+    rows = ranked.join(state, "source").where((F.col("rank") > F.col("cut")) & (F.col("size") <= F.col("left")))
+    # Running sums over ranks: first of whole buckets, then inside the one bucket where the words run full.
+    so_far = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    sums = rows.groupBy("source", "left", "bucket").agg(F.sum("size").alias("words"), F.max("rank").alias("last"))
+    sums = stored(sums.withColumn("reached", F.sum("words").over(so_far)), "rank_sums")
+    whole = sums.where(F.col("reached") <= F.col("left")).select("source", "last", "reached")
+    full = sums.where(F.col("reached") > F.col("left")).groupBy("source").agg(F.min_by(F.struct("bucket", (F.col("reached") - F.col("words")).alias("below")), "bucket").alias("edge"))
+    inside = Window.partitionBy("source").orderBy("rank")
+    edge = rows.join(full.select("source", "edge.*"), ["source", "bucket"]).withColumn("reached", F.col("below") + F.sum("size").over(inside))
+    taken = whole.unionByName(edge.where(F.col("reached") <= F.col("left")).select("source", F.col("rank").alias("last"), "reached"))
+    taken = taken.groupBy("source").agg(F.max("last").alias("last"), F.max("reached").alias("reached"))
+    new = state.join(taken, "source", "left").select("source", (F.col("left") - F.coalesce("reached", F.lit(0))).alias("left"), F.coalesce("last", "cut").alias("cut"))
+    return stored(new, "source_cuts")
 
 
 def sampling_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
-    """How each source is taken: source, source_size, target, whole, chance, cut and filler.
+    """How each source is taken: source, source_size, target, whole, level and passes.
 
-    Every document is taken ``whole`` times. Those ranked up to ``cut`` are taken once more, and
-    so is the ``filler``, the largest other document that still fits.
+    Every document is taken ``whole`` times, and once more if it has at most ``left`` words and ranks up to ``cut`` in any pass.
     """
     sized = docs.select(
         F.struct(F.col("source").alias("name")).alias("source"), document_key().alias("doc"), word_count(F.col("text")).alias("size")
@@ -75,36 +120,30 @@ def sampling_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     whole = F.floor(times + 1e-12)
-    plan = source_targets(totals, weights, share, most).withColumn("whole", whole).withColumn("chance", F.greatest(times - whole, F.lit(0.0)))
-    plan = stored(plan.withColumn("need", F.col("chance") * F.col("source_size")), "source_plan")
-
-    open_ = plan.where("chance > 0").select("source", "chance", "need")
-    ranked = sized.where("size > 0").join(open_, "source").withColumn("rank", _rank(_draw(F.col("doc")), F.col("chance")))
+    plan = source_targets(totals, weights, share, most).withColumn("whole", whole)
+    plan = stored(plan.withColumn("need", F.greatest(times - whole, F.lit(0.0)) * F.col("source_size")), "source_plan")
+
+    open_ = plan.where("need > 0").select("source", "need")
+    # A document of more words than are needed can never be taken.
+    partly = sized.join(open_, "source").where("size > 0 AND size <= need")
+    levels = stored(inclusion_levels(partly.groupBy("source", "need", "size").agg(F.count("*").alias("n"))), "inclusion_levels")
+    ranked = partly.join(levels, "source").select("source", "size", _rank(_draw(F.col("doc")), _chance(F.col("level"), F.col("size"))).alias("rank"))
     ranked = stored(ranked.withColumn("bucket", F.floor(F.col("rank") * BUCKETS)), "ranked_documents")
-    # Running sums over ranks: first of whole buckets, then inside the one bucket where the words run full.
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranked.groupBy("source", "need", "bucket").agg(F.sum("size").alias("words"))
-    sums = sums.withColumn("below", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    edge = sums.where((F.col("below") <= F.col("need")) & (F.col("below") + F.col("words") > F.col("need"))).select("source", "bucket", "below")
-    inside = Window.partitionBy("source").orderBy("rank")
-    rows = ranked.join(edge, ["source", "bucket"]).withColumn("reached", F.col("below") + F.sum("size").over(inside))
-    last = rows.where(F.col("reached") <= F.col("need")).groupBy("source").agg(F.max("rank").alias("last"), F.max("reached").alias("reached"))
-    cuts = edge.join(last, "source", "left").select(
-        "source", F.coalesce("last", F.col("bucket") / BUCKETS).alias("cut"), F.coalesce("reached", "below").alias("reached")
-    )
-    cuts = stored(cuts, "source_cuts")
-    spare = ranked.join(cuts, "source").where((F.col("rank") > F.col("cut")) & (F.col("size") <= F.col("need") - F.col("reached")))
-    filler = spare.groupBy("source").agg(F.max_by("rank", F.struct("size", -F.col("rank"))).alias("filler"))
-    out = plan.join(cuts.drop("reached"), "source", "left").join(filler, "source", "left").drop("need")
-    return stored(out, "sampling_plan")
+    state = open_.select("source", F.col("need").alias("left"), F.lit(2 * CERTAIN).alias("cut"))
+    passes = []
+    for _ in range(PASSES):
+        filled = _fill(ranked, state)
+        passes.append(state.select("source", "left").join(filled.select("source", "cut"), "source"))
+        state = filled
+    listed = reduce(DataFrame.unionByName, passes).groupBy("source").agg(F.collect_list(F.struct("left", "cut")).alias("passes"))
+    return stored(plan.drop("need").join(levels, "source", "left").join(listed, "source", "left"), "sampling_plan")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
     """``docs`` with size, source_size, target (words of its source), copies and taken (copies times size).
 
-    The words taken from a source stay below its target by less than its
-    smallest document that was left out, and no document is taken more than
-    ``most`` times, rounded up. Documents without words are taken as often as
+    The words taken from a source come near its target from below, and no
+    document is taken more than ``most`` times, rounded up. Documents without words are taken as often as
     all of their source are. A null source is a source. Rows that repeat both
     id and text are taken alike. Input columns with the names of the added
     ones are replaced.
@@ -112,10 +151,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     plan = sampling_plan(docs, weights, share, most)
     plan = plan.select([F.col(c).alias(f"__{c}") for c in plan.columns])
     rows = docs.withColumn("__source", F.struct(F.col("source").alias("name"))).join(plan, "__source", "left")
-    rank = _rank(_draw(document_key()), F.col("__chance"))
-    extra = (F.col("__chance") > 0) & ((rank <= F.col("__cut")) | (rank == F.col("__filler")))
+    rows = rows.withColumn("__size", word_count(F.col("text")))
+    rank = _rank(_draw(document_key()), _chance(F.col("__level"), F.col("__size")))
+    extra = (F.col("__size") > 0) & F.exists("__passes", lambda p: (F.col("__size") <= p["left"]) & (rank <= p["cut"]))
     copies = F.col("__whole") + F.when(F.coalesce(extra, F.lit(False)), 1).otherwise(0)
-    rows = rows.withColumn("__copies", copies.cast("int")).withColumn("__size", word_count(F.col("text")))
+    rows = rows.withColumn("__copies", copies.cast("int"))
     taken = (F.col("__copies") * F.col("__size")).cast("bigint")
     added = {"size": F.col("__size"), "source_size": F.col("__source_size"), "target": F.col("__target"), "copies": F.col("__copies"), "taken": taken}
     return rows.withColumns(added).drop("__source", "__copies", "__size", *plan.columns)

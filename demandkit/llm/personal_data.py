@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers count once
 their form is valid (value ranges, digit counts, the Luhn checksum). Bank
 account numbers (IBAN) must pass the mod-97 checksum. Social security numbers
-have no checksum, so they count only with a fitting word nearby. Context words
-raise the score of every kind.
+and secrets (keys, tokens and passwords) have no checksum, so they count only
+with a fitting word nearby. Context words raise the score of every kind.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from demandkit.llm.common import document_key, stored
 
 MIN_SCORE = 0.5
 CONTEXT = 40
+# Stands between the texts before and after a match, where context words are looked for.
+MATCH = "\x1f"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,9 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|call|tel|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.9, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]{3}-[0-9]{2}-", 0.3, "ssn|social security"),
+    # Letters and digits mixed, to which a name such as "token" is set. MATCH stands for the match itself.
+    Kind("secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+={0,2}+", r"[A-Za-z0-9+/_-]{16}", 0.3,
+         r"(?:key|token|secret|passw(?:or)?d|pwd|credentials?)[\"']?\s*[:=]\s*[\"']?" + MATCH + r"|bearer\s" + MATCH),
 )
 BASE = ("email", "ip", "card", "phone")
 
@@ -92,7 +97,7 @@ def _proposals(docs: DataFrame, kind: Kind) -> DataFrame:
         lambda m, i: F.struct(
             m.alias("match"),
             F.length(F.get("pieces", i)).alias("gap"),
-            F.concat_ws(" ", F.right(F.get("pieces", i), F.lit(CONTEXT)), F.left(F.get("pieces", i + 1), F.lit(CONTEXT))).alias("around"),
+            F.concat_ws(MATCH, F.right(F.get("pieces", i), F.lit(CONTEXT)), F.left(F.get("pieces", i + 1), F.lit(CONTEXT))).alias("around"),
         ),
     )
     rows = cut.select("doc", F.posexplode(parts).alias("i", "m")).select("doc", "i", "m.*")

@@ -18,6 +18,8 @@ all pairs of a group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -230,20 +232,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, task_rows: int = TASK_ROWS) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, task_rows: int = TASK_ROWS, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: doc_id, fingerprint (bigint) and component_id.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked, and component_id is the smallest doc_id reachable over links. It
     is null only if no document of the group has an id. Texts without words
     (null and empty ones too) share fingerprint 0 and so belong together.
-    Extra columns are ignored.
+    Extra columns are ignored, apart from those that ``keep`` names.
     """
-    rows = stored(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "fingerprints")
+    rows = stored(with_fingerprints(docs.select("doc_id", "text", *keep), shingle).select("doc_id", "fingerprint", *keep), "fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     roots = stored(connected_components(_links(prints.select("fingerprint"), max_bits, task_rows)), "fingerprint_components")
     named = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     named = named.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = named.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from demandkit.llm.common import stored
 
 THRESHOLD = 0.3
-# Labelled texts of either kind to learn from, and the most entries of a lexicon.
+# Labelled texts of either kind to learn from. This also bounds the lexicon, whose entries each need some of them.
 TRAIN_DOCS = 10_000
-MAX_ENTRIES = 5_000
 # An entry weighs its log odds less CAUTION standard errors, and counts if that is at least MIN_ODDS.
 # Lower values find words of fewer texts, but in large samples also harmless words that toxic texts hold a little more often.
 MIN_DOCS = 3
@@ -149,7 +148,7 @@ def sample_labels(labels: DataFrame, max_docs: int = TRAIN_DOCS) -> DataFrame:
     return rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53)) <= chance)
 
 
-def fit_lexicon(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> Lexicon:
+def fit_lexicon(labelled: DataFrame) -> Lexicon:
     """A lexicon from ``labelled`` (text, toxic) rows; rows without either are ignored.
 
     The texts are read several times, so they are stored first. Pass a bounded
@@ -164,7 +163,7 @@ def fit_lexicon(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> Lexicon:
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     weight = odds - CAUTION * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     telling = (F.col("toxic") >= MIN_DOCS) & (weight >= MIN_ODDS)
-    counts = _document_counts(rows, _terms).where(telling).orderBy(weight.desc(), "term").limit(max_entries)
+    counts = _document_counts(rows, _terms).where(telling)
     terms = {r["term"]: r for r in counts.collect()}
     # Copies of one toxic text make all its words look toxic. Those always have the same
     # neighbours, so an entry counts only as often as its surroundings differ.
@@ -176,7 +175,7 @@ def fit_lexicon(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> Lexicon:
 
     machine = lexicon.automaton()
     phrases = _document_counts(rows, lambda folded: _phrases(folded, machine))
-    harmless = phrases.where((F.col("clean") >= MIN_DOCS) & (F.col("toxic") == 0)).orderBy(F.desc("clean"), "term").limit(max_entries)
+    harmless = phrases.where((F.col("clean") >= MIN_DOCS) & (F.col("toxic") == 0))
     lexicon.exceptions = {r["term"] for r in harmless.collect()}
     return lexicon
 

@@ -8,7 +8,7 @@ import pytest
 from demandkit.llm.language import fit_languages, identify_languages, language_shares
 from demandkit.llm.licences import ANCHORS, NOTICES, RULES, known_sentences, scan_licences
 from demandkit.llm.main_text import default_model, labelled_blocks, leaf_blocks, main_text
-from demandkit.llm.mixing import mix_sources
+from demandkit.llm.mixing import inclusion_levels, mix_sources
 from demandkit.llm.page_examples import example_pages
 from demandkit.llm.personal_data import personal_data_report
 from demandkit.llm.quality import repetition
@@ -38,6 +38,28 @@ def test_mix_reaches_the_targets_and_repeats(documents):
     assert again == {r.doc_id: r.taken for r in got}
 
 
+def test_longer_documents_are_likelier_and_certain_ones_are_taken(spark, documents):
+    """Target 1.5 times one source: each document once, and again with a chance that grows with its words."""
+    sizes = [4] * 900 + [40] * 2000 + [20_000]
+    rows = [(i, " ".join(["w"] * n), "en", "a", 1, 1, "x") for i, n in enumerate(sizes)]
+    got = mix_sources(documents(rows)).collect()
+    again = {n: [r.copies - 1 for r in got if r["size"] == n] for n in set(sizes)}
+    # Half of all words are needed again. The long document is certain, and the others share the rest by their words.
+    assert again[20_000] == [1]
+    level = (sum(sizes) / 2 - 20_000) / sum(n * n for n in sizes if n < 20_000)
+    assert sum(again[40]) / 2000 == pytest.approx(40 * level, abs=0.05) and sum(again[4]) / 900 == pytest.approx(4 * level, abs=0.03)
+    assert 0 <= 1.5 * sum(sizes) - sum(r.taken for r in got) < 4
+
+
+def test_inclusion_chances_meet_the_words_needed(spark):
+    sizes = [(1, 50), (10, 20), (100, 3), (1000, 1)]
+    source = 'named_struct("name", "a") AS source'
+    for need in (1.0, 300.0, 900.0, 1500.0):
+        table = spark.createDataFrame([(need, s, n) for s, n in sizes], "need double, size bigint, n bigint").selectExpr(source, "*")
+        level = inclusion_levels(table).first().level
+        assert sum(min(1.0, level * s) * s * n for s, n in sizes) == pytest.approx(need)
+
+
 def test_repetition_counts():
     text = "a b c x\na b c x\n\n \na b c # y"
     n, chars, symbols, dup_lines, repeats, *_ = repetition(text)
@@ -52,10 +74,12 @@ def test_personal_data_is_validated(documents):
     texts = [
         "é😀 a@b.com_x@c.de +1 (988) 555-2485", "4111 1111 1111 1111 and 4111111111111112", "1.2.3.4.5.6.7.8 and 300.1.1.1",
         "GB82 WEST 1234 5698 7654 32 or GB83 WEST 1234 5698 7654 32", "ssn 123-45-6789", "part 123-45-6789",
+        'token = "0ab398dc11d1a2a11dc6" password=fcc7a30512abc99001', "token and 0ab398dc11d1a2a11dc6 or key: averylongwordwithoutdigits",
     ]
     got = [[(s.kind, s.start, s.end) for s in r.spans] for r in personal_data_report(documents(rows_of(texts))).orderBy("doc_id").collect()]
     assert got == [
         [("email", 3, 10), ("email", 10, 17), ("phone", 18, 35)], [("card", 0, 19)], [("ip", 0, 7), ("ip", 8, 15)], [("iban", 0, 27)], [("ssn", 4, 15)], [],
+        [("secret", 9, 29), ("secret", 40, 58)], [],
     ]
 
 
@@ -69,6 +93,21 @@ def test_licence_rules_follow_their_order(spark, documents):
     assert all(any(a in r.sentence for a in ANCHORS) for r in known_sentences(spark).collect())
 
 
+def test_short_forms_and_headers_name_their_licence(documents):
+    gnu = "it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; {} of the License"
+    forms = {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: Apache-2.0\nint main;": "Apache-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        f"This program is free software; you can redistribute {gnu.format('General', 'either version 2')}, or (at your option) any later version.": "GPL-2.0-or-later",
+        f"This library is free software; you can redistribute {gnu.format('Lesser General', 'either version 2.1')}, or (at your option) any later version.": "LGPL-2.1-or-later",
+        f"This program is free software; you can redistribute {gnu.format('General', 'version 2')}.": "GPL-2.0-only",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one.": "MPL-2.0",
+        "This project is under the MIT license.": "MIT", "The MIT License (MIT)\n\nCopyright (c) Someone": "MIT",
+    }
+    texts = [form for text in forms for form in (text, "\n".join(textwrap.wrap(text, 50)) if len(text) > 90 else text)]
+    got = [r.licences for r in scan_licences(documents(rows_of(texts))).orderBy("doc_id").collect()]
+    assert got == [[name] for name in forms.values() for _ in range(2)]
+
+
 def test_full_notices_are_found_however_they_are_wrapped(documents):
     apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
     for_ids = {name: [apache] if name == "Apache-2.0" else [NOTICES[i] for i in ids] for ids, name in RULES if set(ids) & set(NOTICES)}

@@ -235,7 +235,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, task_rows: int = TASK_ROWS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per document: doc_id, fingerprint (bigint) and component_id.
+    """One row per document: doc_id, fingerprint (bigint), component_id and component, the group's smallest fingerprint.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked, and component_id is the smallest doc_id reachable over links. It
@@ -249,5 +249,5 @@ def near_duplicates(
     named = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     named = named.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
+    labels = named.join(smallest, "root").select("fingerprint", "component_id", F.col("root").alias("component"))
+    return rows.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", *keep)

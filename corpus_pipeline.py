@@ -6,7 +6,7 @@ the folder of tables. Its result is written as Parquet before the next one reads
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandkit.llm import decontamination, language, mixing, repeated_lines, simhash
@@ -29,24 +29,36 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group.
+    """Keeps one row of each near-duplicate group: that with the smallest id, or else the smallest text hash.
 
-    Rows without an id always stay, and rows that repeat an id stay or go together.
+    Rows without an id come last. All null and empty texts are one group, and so are rows that repeat each other.
     """
-    groups = stored(simhash.near_duplicates(docs), "near_duplicates")
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("__doc", document_key())
+    groups = stored(simhash.near_duplicates(keyed, keep=["__doc"]), "near_duplicates")
+    order = F.struct(F.col("__doc.id").isNull().alias("no_id"), F.col("__doc"))
+    first = groups.groupBy("component").agg(F.min(order)["__doc"].alias("__doc"))
+    copies = Window.partitionBy("__doc").orderBy("__doc")
+    kept = keyed.join(first, "__doc", "left_semi").withColumn("__copy", F.row_number().over(copies))
+    return kept.where("__copy = 1").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    matches = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drops documents that hold a passage of the benchmark of ``decontamination.WINDOW`` words.
+
+    Shorter benchmark items, such as a plain "yes", say nothing about a document. Null and empty texts stay.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    long_enough = benchmark.where(F.size(decontamination.words_of(F.col("text"))) >= decontamination.WINDOW)
+    matches = decontamination.benchmark_matches(docs, long_enough)
     tainted = stored(matches.select(F.col("doc").alias("__doc")).distinct(), "tainted_documents")
     return docs.withColumn("__doc", document_key()).join(tainted, "__doc", "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents to the target weights of their sources; one taken twice has two rows."""
+    """Takes documents to the target weights of their sources; one taken twice has two rows.
+
+    Null and empty texts have no words, and are taken as often as all of their source are.
+    """
     mixed = mixing.mix_sources(docs)
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
@@ -68,7 +80,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Runs all stages over the documents table and returns the training mix."""
+    """Runs all stages over the documents table and returns the training mix.
+
+    Null texts and texts without letters go in the first stage. An empty table gives an empty mix.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus_{name}")

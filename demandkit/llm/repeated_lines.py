@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from demandkit.llm.common import document_key, stored
 
 MIN_WORDS = 25
-# A line starts after a line break, after a sentence, and after commas from 160 characters into a sentence. Sentences
+# A line starts after a line break, after a sentence, and after commas from 200 characters into a sentence. Sentences
 # of less than eight characters are often shouted words. Only those that end in the letters A to E end a line too.
 BREAK = (
     r"(?=[^\n])(?:(?<=\n)|(?<=[.!?] )(?:(?<=[^.!?\n]{8}..)|(?<=[a-eA-E]..)|(?<=[a-eA-E]...))"
-    r"|(?<=, )(?<=[^.!?\n]{160}))"
+    r"|(?<=, )(?<=[^.!?\n]{200}))"
 )
 
 
@@ -84,9 +84,10 @@ def _with_next(ranks: DataFrame, width: int) -> DataFrame:
     """
     in_order = Window.partitionBy("doc", "stretch").orderBy("pos")
     near = F.map_from_entries(F.collect_list(F.struct("pos", "rank")).over(in_order.rangeBetween(0, width - 1)))
+    last_part = lambda n: near[(F.col("pos") + n - width).cast("int")] if width > 1 else F.col("rank")
     shortest, longest = F.greatest("least", F.lit(width)), F.least("most", F.lit(2 * width - 1))
     sizes = F.when(F.col("most").isNotNull() & (shortest <= longest), F.sequence(shortest, longest))
-    blocks = F.transform(sizes, lambda n: F.struct(n.alias("size"), F.col("rank").alias("head"), near[(F.col("pos") + n - width).cast("int")].alias("tail")))
+    blocks = F.transform(sizes, lambda n: F.struct(n.alias("size"), F.col("rank").alias("head"), last_part(n).alias("tail")))
     following = F.max("rank").over(in_order.rangeBetween(width, width))
     return ranks.withColumns({"next": following, "blocks": F.filter(blocks, lambda b: b["tail"].isNotNull())})
 

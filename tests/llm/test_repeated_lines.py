@@ -53,8 +53,8 @@ def test_later_copies_keep_at_most_their_first_lines(documents, passage):
     texts = [f"One text starts like this {passage} and ends.", f"Another one starts in its own way {passage} before it ends."]
     first, second = (r.text for r in drop_repeated_lines(documents(rows_of(texts)).coalesce(1)).orderBy("doc_id").collect())
     assert first == texts[0]
-    # Ten words are the text's own, and commas end lines only from 160 characters into a sentence.
-    assert len(second.split()) <= 10 + 32 and second.startswith("Another one") and second.endswith("before it ends.")
+    # Ten words are the text's own, and commas end lines only from 200 characters into a sentence.
+    assert len(second.split()) <= 10 + 42 and second.startswith("Another one") and second.endswith("before it ends.")
 
 
 def test_one_copy_stays_in_a_table_of_many_partitions(spark):

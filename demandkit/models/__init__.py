@@ -1,18 +1,20 @@
 """Per-fold model fits run inside Spark tasks.
 
-Each function fits one small model on one series' training rows with NumPy
-and returns its forecasts. Spark decides which rows reach a task (one series
+Each function fits small models with NumPy, one for each set of training
+rows, and returns them. Spark decides which rows reach a task (one series
 and a block of consecutive origins); these helpers never see more than one
 series at a time.
 """
 
-from demandkit.models.arima import ArimaFit, fit_arima, forecast_arima
-from demandkit.models.recurrent import LstmRegressor, fit_lstm
+from demandkit.models.arima import ArimaFit, fit_arima, fit_arimas, forecast_arima
+from demandkit.models.recurrent import LstmRegressor, fit_lstm, fit_lstms
 
 __all__ = [
     "ArimaFit",
     "LstmRegressor",
     "fit_arima",
+    "fit_arimas",
     "fit_lstm",
+    "fit_lstms",
     "forecast_arima",
 ]

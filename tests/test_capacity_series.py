@@ -154,3 +154,12 @@ def test_capacity_plan_covers_active_series(spark, tables, feed):
     for r in got:
         assert r.instances_needed == int(np.ceil(r.requests / r.requests_per_instance))
         assert (r.capacity_units, r.utilization) == ((10, r.instances_needed / 10) if r.region == "core-1" else (None, None))
+
+
+@pytest.mark.parametrize("job", ["fold_scaler_stats"])
+def test_larger_feeds_are_dealt_over_more_tasks_and_sorted_twice(spark, tables, feed, monkeypatch, job):
+    monkeypatch.setattr(CP, "ROWS_PER_TASK", 5)
+    rows = getattr(capacity, job)(spark, tables)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") <= 2
+    assert rows.rdd.getNumPartitions() == -(-len(feed) // 5)

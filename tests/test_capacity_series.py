@@ -156,7 +156,7 @@ def test_capacity_plan_covers_active_series(spark, tables, feed):
         assert (r.capacity_units, r.utilization) == ((10, r.instances_needed / 10) if r.region == "core-1" else (None, None))
 
 
-@pytest.mark.parametrize("job", ["fold_scaler_stats", "rolling_origin_folds", "design_matrix", "naive_backtest", "initial_train_split", "capacity_lag_matrix", "interpolate_gaps"])
+@pytest.mark.parametrize("job", ["fold_scaler_stats", "rolling_origin_folds", "design_matrix", "naive_backtest", "initial_train_split", "capacity_lag_matrix", "interpolate_gaps", "seasonal_decomposition"])
 def test_larger_feeds_are_dealt_over_more_tasks_and_sorted_twice(spark, tables, feed, monkeypatch, job):
     monkeypatch.setattr(CP, "ROWS_PER_TASK", 5)
     rows = getattr(capacity, job)(spark, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandkit.functions import MICROS_PER_DAY, nan_to_null
 from demandkit.operators.backtests import forecast_future
-from demandkit.operators.capacity import SERIES, calendar_fill, interpolate_gaps
+from demandkit.operators.capacity import SERIES, by_series, calendar_fill, interpolate_gaps
 
 
 def regional_capacity_plan(current: DataFrame, regions: DataFrame, days: int = 30) -> DataFrame:
@@ -24,7 +24,7 @@ def regional_capacity_plan(current: DataFrame, regions: DataFrame, days: int = 3
     load = both.groupBy("region").agg(F.sum("requests").alias("r"), F.sum("active_instances").alias("i"))
     load = load.select("region", F.when((F.col("r") > 0) & (F.col("i") > 0), F.col("r") / F.col("i")).alias("requests_per_instance"))
 
-    active = current.join(recent.select(*SERIES).distinct(), SERIES, "left_semi")
+    active = by_series(current).join(recent.select(*SERIES).distinct(), SERIES, "left_semi")
     # A series may have ended up to ``days`` - 1 days before the last day.
     ahead = forecast_future(interpolate_gaps(calendar_fill(active)), 2 * days - 1)
     ahead = ahead.where(F.col("date").between(F.date_add(F.lit(last).cast("date"), 1), F.date_add(F.lit(last).cast("date"), days)))

@@ -163,3 +163,8 @@ def test_larger_feeds_are_dealt_over_more_tasks_and_sorted_twice(spark, tables,
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") <= 2
     assert rows.rdd.getNumPartitions() == -(-len(feed) // 5)
+
+
+def test_naive_leaderboard_deals_the_feed_by_its_size(spark, tables):
+    plan = capacity.naive_backtest_leaderboard(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan

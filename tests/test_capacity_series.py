@@ -139,6 +139,12 @@ def test_tree_backtest_answers_every_fold_without_looking_ahead(spark, tables):
     assert of_first(preds) == of_first(BT.backtest_trees(other, origins=2, trees=3))
 
 
+def test_tree_backtest_keeps_the_rows_that_its_models_share(spark, tables):
+    design = CP.design_matrix(models.lagged(spark, tables)).cache()
+    plan = BT.backtest_trees(design, origins=2, trees=1)._jdf.queryExecution().executedPlan().toString()
+    assert "StorageLevel(disk, 1 replicas)" in plan and "Union" not in plan
+
+
 def test_refit_dates_are_evenly_spread():
     day = lambda n: dt.date(2025, 1, n)
     assert BT.refit_dates(day(1), day(9), 3) == [day(1), day(4), day(7)]
